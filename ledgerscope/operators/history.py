@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_micros, norm_account
 
-ORDER = ("ts", "txn_id")
 TS_US = "_ts_us"
 SENDER = "_sender"
+# time order as microseconds, then txn_id: row frames and time-range frames
+# (ordered by the microseconds alone) share one sort
+ORDER = (TS_US, "txn_id")
 
 MICROS = {"s": 1_000_000, "m": 60_000_000, "h": 3_600_000_000,
           "d": 86_400_000_000}
@@ -41,12 +43,17 @@ def duration_micros(spec: str | int) -> int:
 
 
 def prepare(df: DataFrame, key: str | Sequence[str] = "account",
-            normalize: bool = True) -> DataFrame:
-    """Add the history key ``_sender`` and ``_ts_us``; partition by the key."""
+            normalize: bool = True, restart_by: Sequence[str] = ()) -> DataFrame:
+    """Add the history key ``_sender`` and ``_ts_us``; partition by the key.
+
+    ``restart_by`` columns (such as the split) start a new history for each
+    of their values."""
     if isinstance(key, str):
         key_col = norm_account(key) if normalize else F.col(key)
     else:
         key_col = F.concat_ws("\u0001", *[F.col(k) for k in key])
+    if restart_by:
+        key_col = F.concat_ws("\u0001", key_col, *[F.col(c).cast("string") for c in restart_by])
     return (df.withColumn(SENDER, key_col)
               .withColumn(TS_US, epoch_micros("ts"))
               .repartition(SENDER))
