@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_multiple, norm_account
-from ..sources.transfers import feed
+from ..sources.transfers import read_transfers
 from . import history as H
 from .history import SENDER, TS_US, full, full_or, last, prior
 
@@ -24,7 +24,10 @@ EPS = 1e-6
 
 
 def _prepared(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFrame:
-    return H.prepare(feed(spark, data_dir, timed=True), "account", normalize)
+    """Timed feed rows in their sender histories, copies dropped in the same
+    exchange that partitions the histories."""
+    rows = read_transfers(spark, data_dir).where(F.col("ts").isNotNull())
+    return H.prepare(rows, "account", normalize, dedup=True)
 
 
 # --------------------------------------------------------------------------
@@ -53,7 +56,11 @@ def outlier_transfers(transfers: DataFrame, n: int = 20, top: int = 100) -> Data
 
 
 def run_outlier_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outlier_transfers(feed(spark, data_dir, timed=True))
+    df = amount_deviation(_prepared(spark, data_dir, normalize=False))
+    return (df.where(F.col("mean_amount_paid_20").isNotNull())
+              .orderBy(F.desc("amount_deviation_from_avg"), "txn_id").limit(100)
+              .select("txn_id", "account", "amount_paid", "mean_amount_paid_20",
+                      "amount_deviation_from_avg"))
 
 
 _T = "WITH t AS (SELECT DISTINCT * FROM transfers WHERE ts IS NOT NULL)"

@@ -43,20 +43,24 @@ def duration_micros(spec: str | int) -> int:
 
 
 def prepare(df: DataFrame, key: str | Sequence[str] = "account",
-            normalize: bool = True, restart_by: Sequence[str] = ()) -> DataFrame:
+            normalize: bool = True, restart_by: Sequence[str] = (),
+            dedup: bool = False) -> DataFrame:
     """Add the history key ``_sender`` and ``_ts_us``; partition by the key.
 
     ``restart_by`` columns (such as the split) start a new history for each
-    of their values."""
+    of their values. With ``dedup``, re-delivered copies (same ``txn_id``,
+    so the same sender) are dropped inside the history partitioning, saving
+    the separate ``txn_id`` exchange."""
     if isinstance(key, str):
         key_col = norm_account(key) if normalize else F.col(key)
     else:
         key_col = F.concat_ws("\u0001", *[F.col(k) for k in key])
     if restart_by:
         key_col = F.concat_ws("\u0001", key_col, *[F.col(c).cast("string") for c in restart_by])
-    return (df.withColumn(SENDER, key_col)
-              .withColumn(TS_US, epoch_micros("ts"))
-              .repartition(SENDER))
+    out = (df.withColumn(SENDER, key_col)
+             .withColumn(TS_US, epoch_micros("ts"))
+             .repartition(SENDER))
+    return out.dropDuplicates([SENDER, "txn_id"]) if dedup else out
 
 
 def finish(df: DataFrame) -> DataFrame:
