@@ -51,7 +51,7 @@ def quantile_bucket(df: DataFrame, key: str, buckets: int | None = None,
 
 def running_sums(df: DataFrame, bucket: str, order: Sequence[Column | str],
                  sums: dict[str, Column], by: Sequence[str] = (),
-                 inclusive: bool = True) -> DataFrame:
+                 inclusive: bool = True, broadcast_offsets: bool = True) -> DataFrame:
     """Add cumulative sums of ``sums`` in the order (``by`` groups, then
     ``bucket``, then ``order``). ``bucket`` must not decrease along the order.
 
@@ -66,7 +66,10 @@ def running_sums(df: DataFrame, bucket: str, order: Sequence[Column | str],
         .orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, bucket, *[
         F.coalesce(F.sum(f"_t{c}").over(w_off), F.lit(0)).alias(f"_o{c}") for c in parts])
-    joined = df.join(F.broadcast(offsets), [*by, bucket], "inner")
+    # offsets have one row per (group, bucket): broadcast when the groups are
+    # few (labels), a plain join when they grow with the data (senders)
+    offsets = F.broadcast(offsets) if broadcast_offsets else offsets
+    joined = df.join(offsets, [*by, bucket], "inner")
     frame = Window.partitionBy(*by, bucket).orderBy(*order)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     out = joined.withColumns({
@@ -76,7 +79,9 @@ def running_sums(df: DataFrame, bucket: str, order: Sequence[Column | str],
 
 
 def positions(df: DataFrame, bucket: str, order: Sequence[Column | str],
-              by: Sequence[str] = (), name: str = "position") -> DataFrame:
+              by: Sequence[str] = (), name: str = "position",
+              broadcast_offsets: bool = True) -> DataFrame:
     """0-based position of each row in its ``by`` group under ``order``."""
-    out = running_sums(df, bucket, order, {name: F.lit(1)}, by, inclusive=False)
+    out = running_sums(df, bucket, order, {name: F.lit(1)}, by, inclusive=False,
+                       broadcast_offsets=broadcast_offsets)
     return out.withColumn(name, F.col(name).cast("bigint"))

@@ -23,6 +23,13 @@ from .history import SENDER, TS_US, full, full_or, last, prior
 EPS = 1e-6
 
 
+def _rows(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFrame:
+    """Timed feed rows in the size-safe layout for row-frame features
+    (:func:`history.prepare_rows`)."""
+    rows = read_transfers(spark, data_dir).where(F.col("ts").isNotNull())
+    return H.prepare_rows(rows, "account", normalize)
+
+
 def _prepared(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFrame:
     """Timed feed rows in their sender histories, copies dropped in the same
     exchange that partitions the histories."""
@@ -56,7 +63,7 @@ def outlier_transfers(transfers: DataFrame, n: int = 20, top: int = 100) -> Data
 
 
 def run_outlier_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = amount_deviation(_prepared(spark, data_dir, normalize=False))
+    df = H.finish_rows(amount_deviation(_rows(spark, data_dir, normalize=False)))
     return (df.where(F.col("mean_amount_paid_20").isNotNull())
               .orderBy(F.desc("amount_deviation_from_avg"), "txn_id").limit(100)
               .select("txn_id", "account", "amount_paid", "mean_amount_paid_20",
@@ -132,8 +139,12 @@ def rolling_features(df: DataFrame, n_24h: int = 24, n_7d: int = 168,
     ``txn_count_1h`` is every row of the sender."""
     p = prior(n_28d)
     paid = "amount_paid"
+    if H.OWNER in df.columns:
+        df = H.owner_total(df, "txn_count_1h")
+    else:
+        df = df.withColumn("txn_count_1h", F.count(F.lit(1)).over(H.whole()))
     return df.withColumns({
-        "txn_count_1h": F.count(F.lit(1)).over(H.whole()).cast("bigint"),
+        "txn_count_1h": F.col("txn_count_1h").cast("bigint"),
         "txn_count_24h": H.count_if_full(prior(n_24h), n_24h),
         "txn_count_7d": H.count_if_full(prior(n_7d), n_7d),
         "txn_count_28d": H.count_if_full(p, n_28d),
@@ -152,7 +163,7 @@ ROLLING_COLUMNS = ["txn_count_1h", "txn_count_24h", "txn_count_7d", "txn_count_2
 
 
 def run_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = rolling_features(_prepared(spark, data_dir, normalize=False))
+    df = H.finish_rows(rolling_features(_rows(spark, data_dir, normalize=False)))
     return df.select("txn_id", *ROLLING_COLUMNS)
 
 
@@ -194,7 +205,7 @@ def rolling_median(df: DataFrame, n: int = 500) -> DataFrame:
 
 
 def run_rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = rolling_median(_prepared(spark, data_dir, normalize=False))
+    df = H.finish_rows(rolling_median(_rows(spark, data_dir, normalize=False)))
     return df.select("txn_id", "median_amount_paid_28d")
 
 
@@ -411,7 +422,7 @@ def sequence_context(df: DataFrame, rush_seconds: int = 60) -> DataFrame:
 
 
 def run_sequence_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = sequence_context(_prepared(spark, data_dir))
+    df = H.finish_rows(sequence_context(_rows(spark, data_dir)))
     return df.select("txn_id", "prev_amount_paid", "is_rush_txn", "prev_was_sender")
 
 
@@ -495,7 +506,7 @@ TIMEGAP_COLUMNS = ["minutes_since_last_txn", "avg_timegap_minutes_28d",
 
 
 def run_timegap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timegap_stats(_prepared(spark, data_dir)).select("txn_id", *TIMEGAP_COLUMNS)
+    return H.finish_rows(timegap_stats(_rows(spark, data_dir))).select("txn_id", *TIMEGAP_COLUMNS)
 
 
 TIMEGAP_STATS_SQL = _TH + f""",
@@ -541,7 +552,7 @@ def velocity(df: DataFrame, n: int = 100) -> DataFrame:
 
 
 def run_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity(_prepared(spark, data_dir)).select(
+    return H.finish_rows(velocity(_rows(spark, data_dir))).select(
         "txn_id", "txn_velocity_delta", "amount_velocity_pct_change",
         "amount_acceleration_2nd_order")
 
@@ -577,7 +588,7 @@ def concentration(df: DataFrame, n_7d: int = 120, n_28d: int = 500) -> DataFrame
 
 
 def run_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration(_prepared(spark, data_dir)).select(
+    return H.finish_rows(concentration(_rows(spark, data_dir))).select(
         "txn_id", "concentration_ratio_7d", "concentration_ratio_28d",
         "amount_concentration_cv_28d")
 
@@ -611,7 +622,7 @@ def round_patterns(df: DataFrame, n: int = 50, n_short: int = 5) -> DataFrame:
 
 
 def run_round_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return round_patterns(_prepared(spark, data_dir)).select(
+    return H.finish_rows(round_patterns(_rows(spark, data_dir))).select(
         "txn_id", "round_100_ratio_50txns", "round_1000_ratio_50txns",
         "consecutive_round_density_5txn")
 
@@ -684,7 +695,7 @@ def end_of_day_count(df: DataFrame, n: int = 200, from_hour: int = 17) -> DataFr
 
 
 def run_end_of_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return end_of_day_count(_prepared(spark, data_dir)).select(
+    return H.finish_rows(end_of_day_count(_rows(spark, data_dir))).select(
         "txn_id", "end_of_day_txn_count_7d")
 
 
@@ -753,7 +764,7 @@ def bank_repeats(df: DataFrame, n_7d: int = 120, n_28d: int = 500,
 
 
 def run_bank_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bank_repeats(_prepared(spark, data_dir)).select(
+    return H.finish_rows(bank_repeats(_rows(spark, data_dir))).select(
         "txn_id", "bank_repeat_rate_7d", "bank_repeat_rate_28d",
         "bank_diversity_proxy_7d", "bank_diversity_proxy_28d")
 
@@ -800,7 +811,7 @@ DERIVED_COLUMNS = ["txn_velocity_ratio", "amount_deviation_from_avg",
 
 
 def run_derived_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived_ratios(_prepared(spark, data_dir)).select("txn_id", *DERIVED_COLUMNS)
+    return H.finish_rows(derived_ratios(_rows(spark, data_dir))).select("txn_id", *DERIVED_COLUMNS)
 
 
 DERIVED_RATIOS_SQL = _TH + f""",
@@ -855,7 +866,7 @@ FLOW_COLUMNS = ["inflow_outflow_ratio_28d", "inflow_outflow_balance_28d",
 
 
 def run_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flow_balance(_prepared(spark, data_dir)).select("txn_id", *FLOW_COLUMNS)
+    return H.finish_rows(flow_balance(_rows(spark, data_dir))).select("txn_id", *FLOW_COLUMNS)
 
 
 FLOW_BALANCE_SQL = _TH + f""",

@@ -27,6 +27,9 @@ from ..functions.columns import epoch_micros, norm_account
 
 TS_US = "_ts_us"
 SENDER = "_sender"
+OWNER = "_owner"
+CTX = "_ctx"
+HOUR_US = 3_600_000_000
 # time order as microseconds, then txn_id: row frames and time-range frames
 # (ordered by the microseconds alone) share one sort
 ORDER = (TS_US, "txn_id")
@@ -135,3 +138,56 @@ def repeated(c: Column | str, *extra_keys: str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     prev = F.lag(c, 1).over(history(*extra_keys))
     return F.coalesce((c == prev).cast("tinyint"), F.lit(0).cast("tinyint"))
+
+
+def prepare_rows(df: DataFrame, key: str = "account", normalize: bool = True,
+                 rows_per_block: int = 2_000_000, lookback: int = 1024) -> DataFrame:
+    """History layout for features whose frames reach at most ``lookback``
+    rows back (row frames, ``lag``), safe for senders of any size.
+
+    The longest history is measured first (a partial aggregate). When every
+    history fits in ``rows_per_block`` rows the plain layout is used: one
+    exchange on the sender, copies dropped inside it. Otherwise each row's
+    exact position in its sender's history is computed over (sender, hour)
+    buckets with joined offsets, histories are cut into blocks of
+    ``rows_per_block`` rows, and each block also receives the last
+    ``lookback`` rows of the block before it as context rows (``_ctx``).
+    Windows then run per block, so a sender holding a third of the feed is
+    spread over many tasks; :func:`finish_rows` drops the context rows.
+    Whole-history totals must come from grouped aggregates on ``_owner``.
+    """
+    if lookback > rows_per_block:
+        raise ValueError("lookback must not exceed rows_per_block")
+    key_col = norm_account(key) if normalize else F.col(key)
+    base = df.withColumn(OWNER, key_col).withColumn(TS_US, epoch_micros("ts"))
+    longest = (base.groupBy(OWNER).agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).first()[0] or 0)
+    if longest <= rows_per_block:
+        return (base.withColumn(SENDER, F.col(OWNER)).withColumn(CTX, F.lit(False))
+                .repartition(SENDER).dropDuplicates([SENDER, "txn_id"]))
+    from ..functions.ranking import positions
+    base = base.dropDuplicates(["txn_id"]).withColumn(
+        "_tb", F.floor(F.col(TS_US) / HOUR_US))
+    ranked = positions(base, "_tb", [TS_US, "txn_id"], by=[OWNER], name="_seq",
+                       broadcast_offsets=False)
+    block = F.floor(F.col("_seq") / rows_per_block)
+    own = ranked.withColumn("_block", block).withColumn(CTX, F.lit(False))
+    tail = (F.col("_seq") % rows_per_block) >= rows_per_block - lookback
+    ctx = (ranked.where(tail).withColumn("_block", block + 1)
+           .withColumn(CTX, F.lit(True)))
+    both = own.unionByName(ctx).withColumn(
+        SENDER, F.concat_ws("\u0001", F.col(OWNER), F.col("_block").cast("string")))
+    return both.drop("_tb", "_seq", "_block").repartition(SENDER)
+
+
+def finish_rows(df: DataFrame) -> DataFrame:
+    """Drop context rows and layout columns added by :func:`prepare_rows`."""
+    return df.where(~F.col(CTX)).drop(CTX, SENDER, OWNER, TS_US)
+
+
+def owner_total(df: DataFrame, name: str, agg: Column | None = None) -> DataFrame:
+    """Attach a whole-history total per owner (a grouped aggregate over the
+    non-context rows, joined back on the owner)."""
+    agg = F.count(F.lit(1)) if agg is None else agg
+    totals = df.where(~F.col(CTX)).groupBy(OWNER).agg(agg.alias(name))
+    return df.join(totals, OWNER, "left")

@@ -232,3 +232,30 @@ def test_psi_of_sample_against_itself_is_zero(spark):
                                + [("c", 5.0) for _ in range(20)], "feature string, value double")
     got = {r["feature"]: r["psi"] for r in psi(df, df).collect()}
     assert all(abs(v) < 1e-12 for v in got.values())
+
+
+@pytest.mark.parametrize("feature,sql", [
+    ("rolling_features", "ROLLING_FEATURES_SQL"), ("velocity", "VELOCITY_SQL"),
+    ("flow_balance", "FLOW_BALANCE_SQL"), ("timegap_stats", "TIMEGAP_STATS_SQL"),
+    ("outlier_transfers", "OUTLIER_TRANSFERS_SQL")])
+def test_blocked_histories_match_whole_histories(spark, sf001, feature, sql):
+    """Cutting long histories into blocks with context rows changes nothing."""
+    from oracle import assert_matches_sql
+    from ledgerscope.sources.transfers import read_transfers
+    rows = read_transfers(spark, sf001).where(F.col("ts").isNotNull())
+    normalize = feature not in ("rolling_features", "outlier_transfers")
+    laid = H.prepare_rows(rows, "account", normalize, rows_per_block=700, lookback=600)
+    assert laid.where(F.col(H.CTX)).count() > 0
+    if feature == "outlier_transfers":
+        out = H.finish_rows(B.amount_deviation(laid))
+        out = (out.where(F.col("mean_amount_paid_20").isNotNull())
+               .orderBy(F.desc("amount_deviation_from_avg"), "txn_id").limit(100)
+               .select("txn_id", "account", "amount_paid", "mean_amount_paid_20",
+                       "amount_deviation_from_avg"))
+    else:
+        cols = {"rolling_features": B.ROLLING_COLUMNS, "timegap_stats": B.TIMEGAP_COLUMNS,
+                "flow_balance": B.FLOW_COLUMNS,
+                "velocity": ["txn_velocity_delta", "amount_velocity_pct_change",
+                             "amount_acceleration_2nd_order"]}[feature]
+        out = H.finish_rows(getattr(B, feature)(laid)).select("txn_id", *cols)
+    assert_matches_sql(out, getattr(B, sql), sf001)
