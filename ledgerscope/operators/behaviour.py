@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_multiple, norm_account
-from ..sources.transfers import read_transfers
+from ..functions.columns import epoch_micros, is_multiple, norm_account
+from ..sources.transfers import feed, read_transfers
 from . import history as H
-from .history import SENDER, TS_US, full, full_or, last, prior
+from .history import OWNER, SENDER, TS_US, full, full_or, last, prior
+from .time_sums import trailing_sums_at_previous
 
 EPS = 1e-6
 
@@ -30,6 +31,15 @@ def _rows(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFra
     return H.prepare_rows(rows, "account", normalize)
 
 
+def _timed(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFrame:
+    """Timed, de-duplicated feed rows with the history key ``_owner`` and
+    ``_ts_us``, in no particular partitioning (for time-frame sums, which
+    never exchange on the account alone)."""
+    key = norm_account("account") if normalize else F.col("account")
+    return (feed(spark, data_dir, timed=True)
+            .withColumn(OWNER, key).withColumn(TS_US, epoch_micros("ts")))
+
+
 def _prepared(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFrame:
     """Timed feed rows in their sender histories, copies dropped in the same
     exchange that partitions the histories."""
@@ -223,17 +233,18 @@ TIME_COUNT_WINDOWS = {"txn_count_1h": "1h", "txn_count_24h": "24h",
                       "txn_count_7d": "7d", "txn_count_28d": "28d"}
 
 
-def time_counts(df: DataFrame, windows: dict[str, str] | None = None) -> DataFrame:
+def time_counts(df: DataFrame, windows: dict[str, str] | None = None,
+                key: str = SENDER) -> DataFrame:
     """The sender's transfers in the last hour/day/week/28 days as seen at
     its previous transfer (0 for the first)."""
     windows = windows or TIME_COUNT_WINDOWS
-    cols = {name: H.at_previous(F.count(F.lit(1)).over(H.trailing_time(d)), 0)
-            .cast("bigint") for name, d in windows.items()}
-    return df.withColumns(cols)
+    df = trailing_sums_at_previous(df, key, {"rows": F.lit(1)},
+                                   {name: ("rows", d) for name, d in windows.items()})
+    return df.withColumns({name: F.col(name).cast("bigint") for name in windows})
 
 
 def run_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = time_counts(_prepared(spark, data_dir, normalize=False))
+    df = time_counts(_timed(spark, data_dir, normalize=False), key=OWNER)
     return df.select("txn_id", *TIME_COUNT_WINDOWS)
 
 
@@ -260,20 +271,16 @@ FROM c WINDOW w AS (PARTITION BY account ORDER BY ts, txn_id)
 """
 
 
-def time_volume(df: DataFrame, d: str = "28d") -> DataFrame:
+def time_volume(df: DataFrame, d: str = "28d", key: str = SENDER) -> DataFrame:
     """Paid and received totals of the last ``d`` as seen at the previous
     transfer; 0 for the first row and for all-NULL frames."""
-    frame = H.trailing_time(d)
-    return df.withColumns({
-        "total_amount_paid_28d": H.at_previous(
-            F.coalesce(F.sum("amount_paid").over(frame), F.lit(0.0)), 0.0),
-        "total_amount_received_28d": H.at_previous(
-            F.coalesce(F.sum("amount_received").over(frame), F.lit(0.0)), 0.0),
-    })
+    return trailing_sums_at_previous(
+        df, key, {"paid": F.col("amount_paid"), "received": F.col("amount_received")},
+        {"total_amount_paid_28d": ("paid", d), "total_amount_received_28d": ("received", d)})
 
 
 def run_time_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = time_volume(_prepared(spark, data_dir, normalize=False))
+    df = time_volume(_timed(spark, data_dir, normalize=False), key=OWNER)
     return df.select("txn_id", "total_amount_paid_28d", "total_amount_received_28d")
 
 
@@ -377,20 +384,25 @@ FROM c WINDOW w AS (PARTITION BY account ORDER BY ts, txn_id)
 """
 
 
-def bank_switches(df: DataFrame) -> DataFrame:
+def bank_switches(df: DataFrame, key: str = SENDER) -> DataFrame:
     """Receiving-bank changes and their counts over 7 and 28 days, read at
-    the previous transfer."""
-    df = df.withColumn("bank_switch", H.changed("to_bank"))
-    return df.withColumns({
-        "counterparty_diversity_7d": H.at_previous(
-            F.sum("bank_switch").over(H.trailing_time("7d")), 0).cast("bigint"),
-        "counterparty_diversity_28d": H.at_previous(
-            F.sum("bank_switch").over(H.trailing_time("28d")), 0).cast("bigint"),
-    })
+    the previous transfer. ``bank_switch`` is computed here unless the rows
+    already carry it."""
+    if "bank_switch" not in df.columns:
+        df = df.withColumn("bank_switch", H.changed("to_bank"))
+    df = trailing_sums_at_previous(
+        df, key, {"switch": F.col("bank_switch")},
+        {"counterparty_diversity_7d": ("switch", "7d"),
+         "counterparty_diversity_28d": ("switch", "28d")})
+    return df.withColumns({c: F.col(c).cast("bigint") for c in
+                           ("counterparty_diversity_7d", "counterparty_diversity_28d")})
 
 
 def run_bank_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = bank_switches(_prepared(spark, data_dir))
+    # the flag compares consecutive rows (block layout with context rows);
+    # the time-frame counts then run on the whole history by its owner
+    rows = _rows(spark, data_dir).withColumn("bank_switch", H.changed("to_bank"))
+    df = bank_switches(rows.where(~F.col(H.CTX)), key=OWNER)
     return df.select("txn_id", "bank_switch", "counterparty_diversity_7d",
                      "counterparty_diversity_28d")
 
