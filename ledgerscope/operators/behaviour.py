@@ -24,11 +24,13 @@ from .time_sums import trailing_sums_at_previous
 EPS = 1e-6
 
 
-def _rows(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFrame:
+def _rows(spark: SparkSession, data_dir: str, normalize: bool = True,
+          **layout) -> DataFrame:
     """Timed feed rows in the size-safe layout for row-frame features
-    (:func:`history.prepare_rows`)."""
+    (:func:`history.prepare_rows`; ``layout`` sets its key, look-back and
+    look-ahead)."""
     rows = read_transfers(spark, data_dir).where(F.col("ts").isNotNull())
-    return H.prepare_rows(rows, "account", normalize)
+    return H.prepare_rows(rows, layout.pop("key", "account"), normalize, **layout)
 
 
 def _timed(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFrame:
@@ -102,26 +104,37 @@ DAY_US = 86_400_000_000
 
 def account_lifecycle(df: DataFrame) -> DataFrame:
     """First activity, tenure, rank in the history and days since the last
-    transfer (whole days)."""
-    w_all = H.whole()
-    first_us = F.min(TS_US).over(w_all)
+    transfer (whole days).
+
+    In the block layout the first activity is a grouped minimum per owner
+    and the rank is the exact position ``_seq`` when histories were cut into
+    blocks; otherwise both are windows over the one-task history."""
+    if H.is_block_layout(df):
+        df = H.owner_totals(df, {"account_first_txn": F.min("ts"), "_first_us": F.min(TS_US)})
+        first_us = F.col("_first_us")
+    else:
+        w_all = H.whole()
+        df = df.withColumn("account_first_txn", F.min("ts").over(w_all))
+        first_us = F.min(TS_US).over(w_all)
+    rank = (F.col("_seq") + 1 if "_seq" in df.columns
+            else F.row_number().over(H.history()))
     prev_us = F.lag(TS_US, 1).over(H.history())
-    return (df.withColumn("account_first_txn", F.min("ts").over(w_all))
-              .withColumn("account_tenure_days",
-                          F.floor((F.col(TS_US) - first_us) / DAY_US).cast("bigint"))
-              .withColumn("txn_rank_in_account_history",
-                          F.row_number().over(H.history()).cast("bigint"))
-              .withColumn("days_since_last_txn",
-                          F.coalesce(F.floor((F.col(TS_US) - prev_us) / DAY_US),
-                                     F.lit(0)).cast("bigint"))
-              .withColumn("has_7d_history",
-                          (F.col("account_tenure_days") >= 7).cast("tinyint"))
-              .withColumn("has_28d_history",
-                          (F.col("account_tenure_days") >= 28).cast("tinyint")))
+    df = (df.withColumn("account_tenure_days",
+                        F.floor((F.col(TS_US) - first_us) / DAY_US).cast("bigint"))
+            .withColumn("txn_rank_in_account_history", rank.cast("bigint"))
+            .withColumn("days_since_last_txn",
+                        F.coalesce(F.floor((F.col(TS_US) - prev_us) / DAY_US),
+                                   F.lit(0)).cast("bigint"))
+            .withColumn("has_7d_history",
+                        (F.col("account_tenure_days") >= 7).cast("tinyint"))
+            .withColumn("has_28d_history",
+                        (F.col("account_tenure_days") >= 28).cast("tinyint")))
+    return df.drop("_first_us") if "_first_us" in df.columns else df
 
 
 def run_account_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = account_lifecycle(_prepared(spark, data_dir, normalize=False))
+    df = H.finish_rows(account_lifecycle(_rows(spark, data_dir, normalize=False,
+                                               lookback=1)))
     return df.select("txn_id", "account", "account_first_txn", "account_tenure_days",
                      "txn_rank_in_account_history", "days_since_last_txn",
                      "has_7d_history", "has_28d_history")
@@ -457,8 +470,11 @@ def burst_score(df: DataFrame, base_rows: int = 48, count_rows: int = 24) -> Dat
     ``base_rows`` rows' hourly activity."""
     hour_bucket = F.floor(F.col(TS_US) / HOUR_US)
     df = df.withColumn("_hour_bucket", hour_bucket)
-    df = df.withColumn("txns_in_hour",
-                       F.count(F.lit(1)).over(H.whole("_hour_bucket")).cast("bigint"))
+    if H.is_block_layout(df):
+        df = H.owner_totals(df, {"txns_in_hour": F.count(F.lit(1))}, by=["_hour_bucket"])
+    else:
+        df = df.withColumn("txns_in_hour", F.count(F.lit(1)).over(H.whole("_hour_bucket")))
+    df = df.withColumn("txns_in_hour", F.col("txns_in_hour").cast("bigint"))
     base = F.coalesce(full(F.avg("txns_in_hour"), "txns_in_hour", last(base_rows),
                            base_rows), F.lit(1.0))
     df = df.withColumn("_base", base)
@@ -473,7 +489,7 @@ def burst_score(df: DataFrame, base_rows: int = 48, count_rows: int = 24) -> Dat
 
 
 def run_burst_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = burst_score(_prepared(spark, data_dir))
+    df = H.finish_rows(burst_score(_rows(spark, data_dir, lookback=128)))
     return df.select("txn_id", "txns_in_hour", "burst_score_1h", "burst_count_24h")
 
 
@@ -656,14 +672,18 @@ def counterparty_switching(df: DataFrame, n_rate: int = 50, n_total: int = 500)
     df = df.withColumn("_cp", norm_account("counterparty"))
     df = df.withColumn("is_counterparty_switch", H.changed("_cp"))
     s = "is_counterparty_switch"
-    uniques = (df.groupBy(SENDER)
-                 .agg(F.count_distinct("_cp").alias("num_unique_receivers_28d")))
+    # distinct receivers per whole history: a two-step grouped aggregate,
+    # first on (history, receiver), so a busy sender spreads over receivers
+    key = OWNER if H.is_block_layout(df) else SENDER
+    own = df.where(~F.col(H.CTX)) if H.is_block_layout(df) else df
+    uniques = (own.groupBy(key)
+                  .agg(F.count_distinct("_cp").alias("num_unique_receivers_28d")))
     df = df.withColumns({
         "counterparty_switch_rate_50txns": full(F.avg(s), s, last(n_rate), n_rate),
         "total_counterparty_switches_28d":
             full(F.sum(s), s, last(n_total), n_total).cast("bigint"),
     })
-    df = df.join(uniques, SENDER, "left")
+    df = df.join(uniques, key, "left")
     return (df.withColumn("counterparty_recycling_ratio_28d",
                           F.col("num_unique_receivers_28d")
                           / (F.col("total_counterparty_switches_28d") + 1))
@@ -677,7 +697,7 @@ COUNTERPARTY_SWITCHING_COLUMNS = [
 
 
 def run_counterparty_switching(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counterparty_switching(_prepared(spark, data_dir)).select(
+    return H.finish_rows(counterparty_switching(_rows(spark, data_dir, lookback=512))).select(
         "txn_id", *COUNTERPARTY_SWITCHING_COLUMNS)
 
 
@@ -721,15 +741,24 @@ FROM a WINDOW l AS {_frame_sql('s', 200, False)}
 # --------------------------------------------------------------------------
 # sender-receiver relationships
 
-def pair_asymmetry(df: DataFrame, n: int = 500, busy_pair: int = 5) -> DataFrame:
+def pair_asymmetry(df: DataFrame, n: int = 500, busy_pair: int = 5,
+                   by_receiver: bool = True) -> DataFrame:
     """Pair size, busy-pair evidence over the pair's last ``n`` rows and the
-    payment against the next payment to the same receiver."""
+    payment against the next payment to the same receiver.
+
+    With ``by_receiver`` the sender histories are refined by receiver;
+    without it the rows' history key already is the (sender, receiver) pair,
+    as in :func:`run_pair_asymmetry`."""
+    extra = ("_cp",) if by_receiver else ()
     df = df.withColumn("_cp", norm_account("counterparty"))
-    df = df.withColumn("txns_in_directed_pair",
-                       F.count(F.lit(1)).over(H.whole("_cp")).cast("bigint"))
+    if H.is_block_layout(df):
+        df = H.owner_totals(df, {"txns_in_directed_pair": F.count(F.lit(1))}, by=extra)
+    else:
+        df = df.withColumn("txns_in_directed_pair", F.count(F.lit(1)).over(H.whole(*extra)))
+    df = df.withColumn("txns_in_directed_pair", F.col("txns_in_directed_pair").cast("bigint"))
     df = df.withColumn("_busy", (F.col("txns_in_directed_pair") > busy_pair).cast("int"))
-    pair_last = H.history("_cp").rowsBetween(-(n - 1), 0)
-    nxt = F.lead("amount_paid", 1).over(H.history("_cp"))
+    pair_last = H.history(*extra).rowsBetween(-(n - 1), 0)
+    nxt = F.lead("amount_paid", 1).over(H.history(*extra))
     return (df.withColumns({
         "asymmetric_pair_evidence_28d": full(F.sum("_busy"), "_busy", pair_last, n)
         .cast("bigint"),
@@ -739,7 +768,11 @@ def pair_asymmetry(df: DataFrame, n: int = 500, busy_pair: int = 5) -> DataFrame
 
 
 def run_pair_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_asymmetry(_prepared(spark, data_dir)).select(
+    # one history per (sender, receiver) pair, cut into blocks when large;
+    # one row ahead is kept as context for the next payment to the receiver
+    pair = F.concat_ws("\u0001", norm_account("account"), norm_account("counterparty"))
+    rows = _rows(spark, data_dir, key=pair, lookback=512, lookahead=1)
+    return H.finish_rows(pair_asymmetry(rows, by_receiver=False)).select(
         "txn_id", "txns_in_directed_pair", "asymmetric_pair_evidence_28d",
         "amount_asymmetry_with_counterparty")
 
@@ -927,5 +960,7 @@ def cascade_inputs(df: DataFrame) -> DataFrame:
 
 
 def run_cascade_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = cascade_score(cascade_inputs(_prepared(spark, data_dir)))
-    return df.select("txn_id", "anomaly_cascade_score", "cascade_frequency_28d")
+    # the cascade frame (500 rows) reads inputs that reach 501 rows back
+    df = cascade_score(cascade_inputs(_rows(spark, data_dir, lookback=1100)))
+    return H.finish_rows(df).select("txn_id", "anomaly_cascade_score",
+                                    "cascade_frequency_28d")

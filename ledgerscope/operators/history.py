@@ -140,25 +140,32 @@ def repeated(c: Column | str, *extra_keys: str) -> Column:
     return F.coalesce((c == prev).cast("tinyint"), F.lit(0).cast("tinyint"))
 
 
-def prepare_rows(df: DataFrame, key: str = "account", normalize: bool = True,
-                 rows_per_block: int = 2_000_000, lookback: int = 1024) -> DataFrame:
+def prepare_rows(df: DataFrame, key: str | Column = "account", normalize: bool = True,
+                 rows_per_block: int = 2_000_000, lookback: int = 1024,
+                 lookahead: int = 0) -> DataFrame:
     """History layout for features whose frames reach at most ``lookback``
-    rows back (row frames, ``lag``), safe for senders of any size.
+    rows back and ``lookahead`` rows ahead (row frames, ``lag``, ``lead``),
+    safe for histories of any size. ``key`` is an account column (normalized
+    with ``normalize``) or any key expression, such as a sender-receiver pair.
 
     The longest history is measured first (a partial aggregate). When every
     history fits in ``rows_per_block`` rows the plain layout is used: one
-    exchange on the sender, copies dropped inside it. Otherwise each row's
-    exact position in its sender's history is computed over (sender, hour)
-    buckets with joined offsets, histories are cut into blocks of
+    exchange on the key, copies dropped inside it. Otherwise each row's
+    exact 0-based position ``_seq`` in its history is computed over (key,
+    hour) buckets with joined offsets, histories are cut into blocks of
     ``rows_per_block`` rows, and each block also receives the last
-    ``lookback`` rows of the block before it as context rows (``_ctx``).
-    Windows then run per block, so a sender holding a third of the feed is
-    spread over many tasks; :func:`finish_rows` drops the context rows.
-    Whole-history totals must come from grouped aggregates on ``_owner``.
+    ``lookback`` rows of the block before it and the first ``lookahead`` rows
+    of the block after it as context rows (``_ctx``). Windows then run per
+    block, so a key holding a third of the feed is spread over many tasks;
+    :func:`finish_rows` drops the context rows. Whole-history totals come
+    from grouped aggregates on ``_owner`` (:func:`owner_totals`).
     """
-    if lookback > rows_per_block:
-        raise ValueError("lookback must not exceed rows_per_block")
-    key_col = norm_account(key) if normalize else F.col(key)
+    if max(lookback, lookahead) > rows_per_block:
+        raise ValueError("lookback and lookahead must not exceed rows_per_block")
+    if isinstance(key, str):
+        key_col = norm_account(key) if normalize else F.col(key)
+    else:
+        key_col = key
     base = df.withColumn(OWNER, key_col).withColumn(TS_US, epoch_micros("ts"))
     longest = (base.groupBy(OWNER).agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.max("_n")).first()[0] or 0)
@@ -171,23 +178,42 @@ def prepare_rows(df: DataFrame, key: str = "account", normalize: bool = True,
     ranked = positions(base, "_tb", [TS_US, "txn_id"], by=[OWNER], name="_seq",
                        broadcast_offsets=False)
     block = F.floor(F.col("_seq") / rows_per_block)
-    own = ranked.withColumn("_block", block).withColumn(CTX, F.lit(False))
-    tail = (F.col("_seq") % rows_per_block) >= rows_per_block - lookback
-    ctx = (ranked.where(tail).withColumn("_block", block + 1)
-           .withColumn(CTX, F.lit(True)))
-    both = own.unionByName(ctx).withColumn(
+    offset = F.col("_seq") % rows_per_block
+    parts = [ranked.withColumn("_block", block).withColumn(CTX, F.lit(False))]
+    if lookback:
+        parts.append(ranked.where(offset >= rows_per_block - lookback)
+                     .withColumn("_block", block + 1).withColumn(CTX, F.lit(True)))
+    if lookahead:
+        parts.append(ranked.where((offset < lookahead) & (block > 0))
+                     .withColumn("_block", block - 1).withColumn(CTX, F.lit(True)))
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part)
+    both = both.withColumn(
         SENDER, F.concat_ws("\u0001", F.col(OWNER), F.col("_block").cast("string")))
-    return both.drop("_tb", "_seq", "_block").repartition(SENDER)
+    return both.drop("_tb", "_block").repartition(SENDER)
 
 
 def finish_rows(df: DataFrame) -> DataFrame:
     """Drop context rows and layout columns added by :func:`prepare_rows`."""
-    return df.where(~F.col(CTX)).drop(CTX, SENDER, OWNER, TS_US)
+    out = df.where(~F.col(CTX)).drop(CTX, SENDER, OWNER, TS_US)
+    return out.drop("_seq") if "_seq" in out.columns else out
+
+
+def owner_totals(df: DataFrame, aggs: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Attach whole-history totals per owner (and ``by`` columns): grouped
+    aggregates over the non-context rows, with map-side partial aggregation,
+    joined back on the owner."""
+    totals = df.where(~F.col(CTX)).groupBy(OWNER, *by).agg(
+        *[agg.alias(name) for name, agg in aggs.items()])
+    return df.join(totals, [OWNER, *by], "left")
 
 
 def owner_total(df: DataFrame, name: str, agg: Column | None = None) -> DataFrame:
-    """Attach a whole-history total per owner (a grouped aggregate over the
-    non-context rows, joined back on the owner)."""
-    agg = F.count(F.lit(1)) if agg is None else agg
-    totals = df.where(~F.col(CTX)).groupBy(OWNER).agg(agg.alias(name))
-    return df.join(totals, OWNER, "left")
+    """One whole-history total per owner (row count by default)."""
+    return owner_totals(df, {name: F.count(F.lit(1)) if agg is None else agg})
+
+
+def is_block_layout(df: DataFrame) -> bool:
+    """Whether rows come from :func:`prepare_rows` (context rows possible)."""
+    return CTX in df.columns

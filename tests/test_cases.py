@@ -259,3 +259,68 @@ def test_blocked_histories_match_whole_histories(spark, sf001, feature, sql):
                              "amount_acceleration_2nd_order"]}[feature]
         out = H.finish_rows(getattr(B, feature)(laid)).select("txn_id", *cols)
     assert_matches_sql(out, getattr(B, sql), sf001)
+
+
+def _blocked(spark, data_dir, key="account", normalize=True, **layout):
+    from ledgerscope.sources.transfers import read_transfers
+    rows = read_transfers(spark, data_dir).where(F.col("ts").isNotNull())
+    laid = H.prepare_rows(rows, key, normalize, **layout)
+    assert laid.where(F.col(H.CTX)).count() > 0
+    return laid
+
+
+def test_blocked_lifecycle_uses_exact_positions(spark, sf001):
+    from oracle import assert_matches_sql
+    laid = _blocked(spark, sf001, normalize=False, rows_per_block=700, lookback=1)
+    out = H.finish_rows(B.account_lifecycle(laid)).select(
+        "txn_id", "account", "account_first_txn", "account_tenure_days",
+        "txn_rank_in_account_history", "days_since_last_txn", "has_7d_history",
+        "has_28d_history")
+    assert_matches_sql(out, B.ACCOUNT_LIFECYCLE_SQL, sf001)
+
+
+def test_blocked_burst_and_switching(spark, sf001):
+    from oracle import assert_matches_sql
+    laid = _blocked(spark, sf001, rows_per_block=700, lookback=600)
+    burst = H.finish_rows(B.burst_score(laid)).select(
+        "txn_id", "txns_in_hour", "burst_score_1h", "burst_count_24h")
+    assert_matches_sql(burst, B.BURST_SCORE_SQL, sf001)
+    switching = H.finish_rows(B.counterparty_switching(laid)).select(
+        "txn_id", *B.COUNTERPARTY_SWITCHING_COLUMNS)
+    assert_matches_sql(switching, B.COUNTERPARTY_SWITCHING_SQL, sf001)
+
+
+def test_blocked_bank_switch_counts(spark, sf001):
+    from oracle import assert_matches_sql
+    laid = _blocked(spark, sf001, rows_per_block=700, lookback=1)
+    flagged = laid.withColumn("bank_switch", H.changed("to_bank")).where(~F.col(H.CTX))
+    out = B.bank_switches(flagged, key=H.OWNER).select(
+        "txn_id", "bank_switch", "counterparty_diversity_7d", "counterparty_diversity_28d")
+    assert_matches_sql(out, B.BANK_SWITCHES_SQL, sf001)
+
+
+def test_blocked_pair_histories_look_ahead(spark, sf001):
+    """Pair histories cut into blocks of 100 rows: the next payment to the
+    same receiver comes from the look-ahead context row."""
+    from oracle import assert_matches_sql
+    from ledgerscope.functions.columns import norm_account
+    pair = F.concat_ws("\u0001", norm_account("account"), norm_account("counterparty"))
+    laid = _blocked(spark, sf001, key=pair, rows_per_block=100, lookback=100, lookahead=1)
+    out = H.finish_rows(B.pair_asymmetry(laid, by_receiver=False)).select(
+        "txn_id", "txns_in_directed_pair", "asymmetric_pair_evidence_28d",
+        "amount_asymmetry_with_counterparty")
+    assert_matches_sql(out, B.PAIR_ASYMMETRY_SQL, sf001)
+
+
+def test_blocked_corridor_histories(spark, sf001):
+    from oracle import assert_matches_sql
+    from ledgerscope.operators.corridors import CORRIDOR_ROLLING_SQL, corridor_rolling
+    from ledgerscope.sources.transfers import read_transfers
+    rows = read_transfers(spark, sf001).where(
+        F.col("ts").isNotNull() & F.col("to_bank").isNotNull())
+    corridor = F.concat_ws("\u0001", F.col("from_bank"), F.col("to_bank"))
+    laid = H.prepare_rows(rows, corridor, rows_per_block=600, lookback=500)
+    assert laid.where(F.col(H.CTX)).count() > 0
+    out = H.finish_rows(corridor_rolling(laid)).select(
+        "txn_id", "corridor", "corridor_mean_amount_28d", "corridor_std_amount_28d")
+    assert_matches_sql(out, CORRIDOR_ROLLING_SQL, sf001)
