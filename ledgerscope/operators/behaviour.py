@@ -246,12 +246,17 @@ TIME_COUNT_WINDOWS = {"txn_count_1h": "1h", "txn_count_24h": "24h",
                       "txn_count_7d": "7d", "txn_count_28d": "28d"}
 
 
+def _time_key(df: DataFrame, key: str | None) -> str:
+    """Time frames span whole histories: the owner in the block layout."""
+    return key or (OWNER if H.is_block_layout(df) else SENDER)
+
+
 def time_counts(df: DataFrame, windows: dict[str, str] | None = None,
-                key: str = SENDER) -> DataFrame:
+                key: str | None = None) -> DataFrame:
     """The sender's transfers in the last hour/day/week/28 days as seen at
     its previous transfer (0 for the first)."""
     windows = windows or TIME_COUNT_WINDOWS
-    df = trailing_sums_at_previous(df, key, {"rows": F.lit(1)},
+    df = trailing_sums_at_previous(df, _time_key(df, key), {"rows": F.lit(1)},
                                    {name: ("rows", d) for name, d in windows.items()})
     return df.withColumns({name: F.col(name).cast("bigint") for name in windows})
 
@@ -284,11 +289,11 @@ FROM c WINDOW w AS (PARTITION BY account ORDER BY ts, txn_id)
 """
 
 
-def time_volume(df: DataFrame, d: str = "28d", key: str = SENDER) -> DataFrame:
+def time_volume(df: DataFrame, d: str = "28d", key: str | None = None) -> DataFrame:
     """Paid and received totals of the last ``d`` as seen at the previous
     transfer; 0 for the first row and for all-NULL frames."""
     return trailing_sums_at_previous(
-        df, key, {"paid": F.col("amount_paid"), "received": F.col("amount_received")},
+        df, _time_key(df, key), {"paid": F.col("amount_paid"), "received": F.col("amount_received")},
         {"total_amount_paid_28d": ("paid", d), "total_amount_received_28d": ("received", d)})
 
 
@@ -397,14 +402,14 @@ FROM c WINDOW w AS (PARTITION BY account ORDER BY ts, txn_id)
 """
 
 
-def bank_switches(df: DataFrame, key: str = SENDER) -> DataFrame:
+def bank_switches(df: DataFrame, key: str | None = None) -> DataFrame:
     """Receiving-bank changes and their counts over 7 and 28 days, read at
     the previous transfer. ``bank_switch`` is computed here unless the rows
     already carry it."""
     if "bank_switch" not in df.columns:
         df = df.withColumn("bank_switch", H.changed("to_bank"))
     df = trailing_sums_at_previous(
-        df, key, {"switch": F.col("bank_switch")},
+        df, _time_key(df, key), {"switch": F.col("bank_switch")},
         {"counterparty_diversity_7d": ("switch", "7d"),
          "counterparty_diversity_28d": ("switch", "28d")})
     return df.withColumns({c: F.col(c).cast("bigint") for c in
@@ -412,11 +417,10 @@ def bank_switches(df: DataFrame, key: str = SENDER) -> DataFrame:
 
 
 def run_bank_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    # the flag compares consecutive rows (block layout with context rows);
-    # the time-frame counts then run on the whole history by its owner
-    rows = _rows(spark, data_dir).withColumn("bank_switch", H.changed("to_bank"))
-    df = bank_switches(rows.where(~F.col(H.CTX)), key=OWNER)
-    return df.select("txn_id", "bank_switch", "counterparty_diversity_7d",
+    # the flag compares consecutive rows (block layout with a context row);
+    # the time-frame counts run on the whole history of the owner
+    rows = _rows(spark, data_dir, lookback=1)
+    return H.finish_rows(bank_switches(rows)).select("txn_id", "bank_switch", "counterparty_diversity_7d",
                      "counterparty_diversity_28d")
 
 

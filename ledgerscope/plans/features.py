@@ -7,10 +7,12 @@ flow balance, pair relations, network degrees and toxic-corridor exposure.
 Histories restart in each split (the split is part of the history key), so
 validation and test rows never see training rows.
 
-All sender windows share one hash exchange on the history key and one sort
-on (key, time, txn_id); the few per-sender or per-receiver totals are grouped
-aggregates joined back on their key. The learned corridor table is broadcast
-only after its size is checked.
+Sender windows share one exchange on the history key (cut into blocks with
+context rows when a history is large) and one sort on (key, time, txn_id);
+pair windows get their own layout. Whole-history totals are grouped
+aggregates joined back on their key, and time-frame counts are differences
+of running totals. The learned corridor table is broadcast only after its
+size is checked.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import norm_account
 from ..operators import behaviour as B
 from ..operators import history as H
 from ..operators.corridors import (apply_corridors, learn_toxic_corridors,
@@ -44,13 +47,25 @@ def _history_features(df: DataFrame) -> DataFrame:
     df = B.counterparty_switching(df)
     df = B.flow_balance(df)
     df = B.end_of_day_count(df)
-    df = B.pair_asymmetry(df)
     return B.bank_repeats(df)
 
 
+PAIR_COLUMNS = ["txns_in_directed_pair", "asymmetric_pair_evidence_28d",
+                "amount_asymmetry_with_counterparty"]
+# the longest chain of sender frames: the 500-row cascade frequency over
+# signals that themselves reach 501 rows back
+SENDER_LOOKBACK = 1100
+
+
 def feature_table(transfers: DataFrame, accounts: DataFrame,
-                  min_corridor_rows: int = 1000, min_corridor_rate: float = 0.05) -> DataFrame:
-    """Every per-transfer feature, with ``split``; histories restart per split."""
+                  min_corridor_rows: int = 1000, min_corridor_rate: float = 0.05,
+                  rows_per_block: int = 2_000_000) -> DataFrame:
+    """Every per-transfer feature, with ``split``; histories restart per split.
+
+    Sender histories (account and split) and pair histories (account, split
+    and receiver) each get the block layout of :func:`history.prepare_rows`
+    (``rows_per_block`` rows per block), so no history, however large, is one
+    task; pair features join back on ``txn_id``."""
     split = temporal_split(transfers)
     df = hash_pii(split)
     df = round_flags(benford_digit(calendar_parts(cyclical_time(df))))
@@ -59,10 +74,16 @@ def feature_table(transfers: DataFrame, accounts: DataFrame,
     corridors = learn_toxic_corridors(split.where(F.col("split") == "train"),
                                       min_corridor_rows, min_corridor_rate)
     df = apply_corridors(df, corridors)
-    df = H.prepare(df, "account", normalize=True, restart_by=["split"])
-    df = _history_features(df)
-    df = toxic_exposure(df)
-    df = H.finish(df)
+    sender = F.concat_ws("\u0001", norm_account("account"), F.col("split"))
+    pair = F.concat_ws("\u0001", sender, norm_account("counterparty"))
+    pairs = H.prepare_rows(df, pair, rows_per_block=rows_per_block, lookback=512,
+                           lookahead=1)
+    pair_features = H.finish_rows(B.pair_asymmetry(pairs, by_receiver=False)).select(
+        "txn_id", *PAIR_COLUMNS)
+    df = H.prepare_rows(df, sender, rows_per_block=rows_per_block,
+                        lookback=SENDER_LOOKBACK)
+    df = toxic_exposure(_history_features(df))
+    df = H.finish_rows(df).join(pair_features, "txn_id", "left")
     df = account_hub_score(df)
     entropy = counterparty_entropy(split).withColumnRenamed("account", "_acct")
     df = (df.withColumn("_acct", F.upper(F.trim("account")))

@@ -324,3 +324,29 @@ def test_blocked_corridor_histories(spark, sf001):
     out = H.finish_rows(corridor_rolling(laid)).select(
         "txn_id", "corridor", "corridor_mean_amount_28d", "corridor_std_amount_28d")
     assert_matches_sql(out, CORRIDOR_ROLLING_SQL, sf001)
+
+
+def test_feature_table_same_with_blocked_histories(spark, sf001):
+    """The feature table does not depend on how histories are cut."""
+    from ledgerscope.plans.features import feature_table
+    from ledgerscope.sources.accounts import register
+    from ledgerscope.sources.transfers import feed
+    from oracle import spark_rows
+
+    def build(**kw):
+        table = feature_table(feed(spark, sf001), register(spark, sf001), **kw)
+        return spark_rows(table.select(*sorted(table.columns)))
+
+    whole_cols, whole = build()
+    blocked_cols, blocked = build(rows_per_block=1200)
+    assert whole_cols == blocked_cols and len(whole) == len(blocked) > 0
+    key = whole_cols.index("txn_id")
+    by_id = {r[key]: r for r in blocked}
+    for r in whole:
+        other = by_id[r[key]]
+        for name, a, b in zip(whole_cols, r, other):
+            same = (a == b or (a is None and b is None)
+                    or (isinstance(a, float) and isinstance(b, float)
+                        and (math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+                             or (math.isnan(a) and math.isnan(b)))))
+            assert same, (name, r[key], a, b)
