@@ -66,7 +66,9 @@ def amount_deviation(df: DataFrame, n: int = 20) -> DataFrame:
 def outlier_transfers(transfers: DataFrame, n: int = 20, top: int = 100) -> DataFrame:
     """The ``top`` transfers most above the mean of the sender's previous
     ``n`` payments (ties by smaller ``txn_id``)."""
-    df = amount_deviation(H.prepare(transfers, "account", normalize=False), n)
+    rows = H.prepare_rows(transfers.where(F.col("ts").isNotNull()), "account",
+                          normalize=False, lookback=n)
+    df = H.finish_rows(amount_deviation(rows, n))
     return (df.where(F.col(f"mean_amount_paid_{n}").isNotNull())
               .orderBy(F.desc("amount_deviation_from_avg"), "txn_id")
               .limit(top)
@@ -75,11 +77,7 @@ def outlier_transfers(transfers: DataFrame, n: int = 20, top: int = 100) -> Data
 
 
 def run_outlier_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = H.finish_rows(amount_deviation(_rows(spark, data_dir, normalize=False)))
-    return (df.where(F.col("mean_amount_paid_20").isNotNull())
-              .orderBy(F.desc("amount_deviation_from_avg"), "txn_id").limit(100)
-              .select("txn_id", "account", "amount_paid", "mean_amount_paid_20",
-                      "amount_deviation_from_avg"))
+    return outlier_transfers(read_transfers(spark, data_dir))
 
 
 _T = "WITH t AS (SELECT DISTINCT * FROM transfers WHERE ts IS NOT NULL)"
