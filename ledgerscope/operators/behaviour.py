@@ -19,7 +19,7 @@ from ..functions.columns import epoch_micros, is_multiple, norm_account
 from ..sources.transfers import feed, read_transfers
 from . import history as H
 from .history import OWNER, SENDER, TS_US, full, full_or, last, prior
-from .time_sums import trailing_sums_at_previous
+from .time_sums import trailing_stats_at_previous, trailing_sums_at_previous
 
 EPS = 1e-6
 
@@ -42,13 +42,6 @@ def _timed(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFr
             .withColumn(OWNER, key).withColumn(TS_US, epoch_micros("ts")))
 
 
-def _prepared(spark: SparkSession, data_dir: str, normalize: bool = True) -> DataFrame:
-    """Timed feed rows in their sender histories, copies dropped in the same
-    exchange that partitions the histories."""
-    rows = read_transfers(spark, data_dir).where(F.col("ts").isNotNull())
-    return H.prepare(rows, "account", normalize, dedup=True)
-
-
 # --------------------------------------------------------------------------
 # outlier transfers (the flagship report)
 
@@ -310,74 +303,15 @@ FROM c WINDOW w AS (PARTITION BY account ORDER BY ts, txn_id)
 """
 
 
-def _trailing_median_kernel(width_us: int):
-    """Per history: median of the values with time in (t_p - width, t_p] at
-    the previous row p (ties with p included), NULL for the first row.
-
-    The frame's ends only move forward, so a sorted list is kept with two
-    pointers: each row enters and leaves it once (O(n log w) comparisons).
-    """
-    import bisect
-
-    import numpy as np
-    import pandas as pd
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([TS_US, "txn_id"])
-        t = pdf[TS_US].to_numpy()
-        v = pdf["_v"].to_numpy(dtype=np.float64)
-        n = len(pdf)
-        out = np.full(n, np.nan)
-        window: list[float] = []
-        lo = hi = 0
-        for i in range(1, n):
-            p_time = t[i - 1]
-            while hi < n and t[hi] <= p_time:
-                if not np.isnan(v[hi]):
-                    bisect.insort(window, v[hi])
-                hi += 1
-            while lo < hi and t[lo] <= p_time - width_us:
-                if not np.isnan(v[lo]):
-                    del window[bisect.bisect_left(window, v[lo])]
-                lo += 1
-            m = len(window)
-            if m:
-                out[i] = (window[(m - 1) // 2] + window[m // 2]) / 2.0
-        return pd.DataFrame({SENDER: pdf[SENDER].to_numpy(),
-                             "txn_id": pdf["txn_id"].to_numpy(), "_med": out})
-
-    return kernel
-
-
-def trailing_time_median(df: DataFrame, value: str, d: str, name: str) -> DataFrame:
-    """Add ``name``: the time-frame median read at the previous row.
-
-    Runs as a grouped pandas kernel per history (Spark's exact percentile
-    over a sliding range frame recomputes every frame from scratch); the
-    result joins back on (history, txn_id), which reuses the history
-    partitioning, so no further exchange is planned."""
-    from ..session import ship_package
-    ship_package(df.sparkSession)
-    width = H.duration_micros(d)
-    medians = (df.select(SENDER, "txn_id", TS_US, F.col(value).cast("double").alias("_v"))
-               .groupBy(SENDER).applyInPandas(
-                   _trailing_median_kernel(width),
-                   f"{SENDER} string, txn_id bigint, _med double")
-               .withColumn(name, F.when(~F.isnan("_med"), F.col("_med"))).drop("_med"))
-    return df.join(medians, [SENDER, "txn_id"], "left")
-
-
-def time_stats(df: DataFrame, d: str = "28d") -> DataFrame:
+def time_stats(df: DataFrame, d: str = "28d", key: str | None = None) -> DataFrame:
     """Mean, sample std, median and max payment of the last ``d`` as seen at
-    the previous transfer; NULL for the first row."""
-    frame = H.trailing_time(d)
-    paid = "amount_paid"
-    df = df.withColumns({
-        "mean_amount_paid_28d": H.at_previous(F.avg(paid).over(frame)),
-        "std_amount_paid_28d": H.at_previous(F.stddev_samp(paid).over(frame)),
-        "max_amount_paid_28d": H.at_previous(F.max(paid).over(frame)),
-    })
-    return trailing_time_median(df, paid, d, "median_amount_paid_28d")
+    the previous transfer; NULL for the first row. Evaluated per (history,
+    time block) with the block's preceding ``d`` as context
+    (:func:`time_sums.trailing_stats_at_previous`)."""
+    return trailing_stats_at_previous(
+        df, _time_key(df, key), "amount_paid", d,
+        {"mean": "mean_amount_paid_28d", "std": "std_amount_paid_28d",
+         "max": "max_amount_paid_28d", "median": "median_amount_paid_28d"})
 
 
 TIME_STATS_COLUMNS = ["mean_amount_paid_28d", "std_amount_paid_28d",
@@ -385,7 +319,7 @@ TIME_STATS_COLUMNS = ["mean_amount_paid_28d", "std_amount_paid_28d",
 
 
 def run_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = time_stats(_prepared(spark, data_dir, normalize=False))
+    df = time_stats(_timed(spark, data_dir, normalize=False), key=OWNER)
     return df.select("txn_id", *TIME_STATS_COLUMNS)
 
 

@@ -105,11 +105,17 @@ def run_build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_feature_table(transfers: DataFrame, accounts: DataFrame, salt: str = "ledgerscope",
                        min_corridor_rows: int = 1000,
-                       min_corridor_rate: float = 0.05) -> DataFrame:
+                       min_corridor_rate: float = 0.05,
+                       rows_per_block: int = 2_000_000) -> DataFrame:
     """Features on true time windows: split, salted identifiers, calendar and
     amount features, entity counts, lifecycle, time-window counts, volumes
     and statistics, ratios, and the toxic-corridor exposure of the previous
-    28 days with corridors learned on the training split."""
+    28 days with corridors learned on the training split.
+
+    Only the lifecycle needs consecutive rows (block layout, one context
+    row); the time-frame features run on whole histories keyed by
+    (account, split) through running totals and time blocks, and join back
+    on (history, ``txn_id``)."""
     split = temporal_split(transfers)
     df = cyclical_time(split)
     df = round_flags(benford_digit(df))
@@ -117,11 +123,12 @@ def time_feature_table(transfers: DataFrame, accounts: DataFrame, salt: str = "l
     corridors = learn_toxic_corridors(split.where(F.col("split") == "train"),
                                       min_corridor_rows, min_corridor_rate)
     df = apply_corridors(df, corridors)
-    df = H.prepare(df, "account", normalize=True, restart_by=["split"])
-    df = B.account_lifecycle(df)
-    df = B.time_counts(df)
-    df = B.time_volume(df)
-    df = B.time_stats(df)
+    sender = F.concat_ws("\u0001", norm_account("account"), F.col("split"))
+    df = H.prepare_rows(df, sender, rows_per_block=rows_per_block, lookback=1)
+    df = B.account_lifecycle(df).where(~F.col(H.CTX))
+    df = B.time_counts(df, key=H.OWNER)
+    df = B.time_volume(df, key=H.OWNER)
+    df = B.time_stats(df, key=H.OWNER)
     df = df.withColumns({
         "txn_velocity_ratio": F.col("txn_count_24h") / (F.col("txn_count_7d") + 1),
         "amount_deviation_from_avg": F.try_divide(
@@ -133,8 +140,8 @@ def time_feature_table(transfers: DataFrame, accounts: DataFrame, salt: str = "l
         "amount_cv_28d": F.try_divide(F.col("std_amount_paid_28d"),
                                       F.col("mean_amount_paid_28d") + B.EPS),
     })
-    df = time_toxic_exposure(df)
-    df = H.finish(df)
+    df = time_toxic_exposure(df, key=H.OWNER)
+    df = H.finish_rows(df)
     return hash_pii_salted(df, salt, drop_raw=False)
 
 
