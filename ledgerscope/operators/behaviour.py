@@ -1,8 +1,11 @@
 """Per-transfer behavioural features over the sender's history.
 
-Each operator takes rows prepared by :func:`history.prepare` (one row per
-``txn_id`` with a timestamp) and adds columns; window sizes are keyword
-parameters whose defaults are the feature definitions. Row frames count rows,
+Each operator takes rows laid out by :func:`history.prepare_rows` (blocks of
+a history with context rows, safe for histories of any size) or by
+:func:`history.prepare` (one task per history) and adds columns; window sizes
+are keyword parameters whose defaults are the feature definitions.
+Whole-history totals are grouped aggregates in the block layout, and
+time-frame features run through :mod:`time_sums` in either layout. Row frames count rows,
 not time, even where a column name says ``_24h`` or ``_28d``: the names are
 kept because downstream models know the features by them.
 

@@ -13,7 +13,10 @@ Statistics over ``last``/``prior`` frames exist only when the frame holds ``n``
 non-NULL values (``min_periods = n``), matching how the features are defined.
 
 ``prepare`` hash-partitions the rows on the history key once, so that windows
-on the key and on finer keys (key plus receiver) reuse one exchange.
+on the key and on finer keys (key plus receiver) reuse one exchange; each
+history is one task. ``prepare_rows`` is the layout for histories of any
+size: long histories are cut into blocks that carry the context rows their
+frames reach, and whole-history totals come from :func:`owner_totals`.
 """
 
 from __future__ import annotations
