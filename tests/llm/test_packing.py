@@ -49,7 +49,7 @@ def test_odd_rows(spark):
 
 
 def test_groups_exchange_loose_pieces(spark, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 40)
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 200)
     lengths = np.random.default_rng(3).integers(1, 1500, 2000).tolist()
     got = packing.pack(spark.createDataFrame([(n,) for n in lengths], "length long")).collect()
     assert sorted(r.length for r in got) == sorted(lengths)
