@@ -105,6 +105,13 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: float = 2.0) -> DataFrame:
+    """The mix itself: every document as often as it is taken, without empty ones."""
+    sized = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", words(F.col("text")).alias("size"))
+    taken = mix(sized, weights, share, repeats).where("taken > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))).select("doc.*")
+
+
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of every document."""
     docs = read_table(spark, folder, "documents")

@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     word share fingerprint 0. Repeated rows stay repeated and share a group. A
     NULL ``doc_id`` gets a fingerprint and its group's id, which is NULL only
     if no member has an id. An empty table gives an empty result. Other columns
-    are ignored.
+    are ignored. ``doc_id`` may have any type that can be ordered.
     """
     prints = stored(docs.select("doc_id", simhash(F.col("text"), words).alias("fp")), "simhash")
     classes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-classes")
@@ -189,6 +189,20 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def one_per_group(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
+    """The documents without near-duplicates: of each group, the smallest doc_id.
+
+    A document without an id stays only if no member of its group has one, and
+    of repeated rows one stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", key.alias("key"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), words, max_bits)
+    staying = groups.where("doc_id <=> component_id").select(F.col("doc_id.key").alias("_key")).distinct()
+    return (docs.withColumn("_key", key).join(staying, "_key", "left_semi")
+            .dropDuplicates(["_key"]).drop("_key"))
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents over the whole ``documents`` table."""
     return near_duplicates(read_table(spark, folder, "documents"))
