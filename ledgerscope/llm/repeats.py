@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -42,7 +42,7 @@ GRAM = 64
 #: Long texts are cut into overlapping blocks of so many starts; a power of two.
 BLOCK = 1 << 18
 #: Disputed segments that one task sorts together.
-SEGMENTS_PER_GROUP = 20_000
+SEGMENTS_PER_GROUP = 5_000
 
 FIRST_BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
@@ -146,37 +146,39 @@ def _segment_batch(keys: list, found: list) -> pa.RecordBatch:
          _signed(anchor), _signed(segment)], ["key", "first", "count", "anchor", "segment"])
 
 
-def _judged(found: DataFrame) -> DataFrame:
-    """Segments that repeat as a whole (``whole``) or are in dispute (``open``).
+def _judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Segments that repeat as a whole, and one of each kind in dispute.
 
-    Sorted by segment hash, a segment's neighbours around the same anchor tell
-    whether it has an equal and whether the anchor has other segments. Of equal
-    segments, those at the end of their run stand for all in a dispute.
+    Only anchors that occur more than once matter. Grouped counts tell which
+    they are and how often each of their segments occurs; both are joined back
+    to the segments, so a passage that very many documents share is counted in
+    parts and its segments are split over tasks.
     """
-    around = Window.partitionBy("anchor").orderBy("segment")
-    same_before = F.coalesce(F.col("before") == F.col("segment"), F.lit(False))
-    same_after = F.coalesce(F.col("after") == F.col("segment"), F.lit(False))
-    other_before = F.col("before").isNotNull() & ~same_before
-    other_after = F.col("after").isNotNull() & ~same_after
-    return (found.withColumns({"before": F.lag("segment").over(around),
-                               "after": F.lead("segment").over(around)})
-            .withColumns({"whole": same_before | same_after, "open": other_before | other_after})
-            .where("whole or open")
-            .select("key", "first", "count", "whole", F.when(F.col("open"), F.col("anchor")).alias("anchor")))
-
-
-def _disputed_bytes(texts: DataFrame, judged: DataFrame, length: int) -> DataFrame:
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("segment") != F.max("segment")).alias("mixed"))
+                     .where("n > 1").select("anchor", "mixed"), "anchors")
+    shared = stored(found.join(anchors, "anchor"), "segments")
+    kinds = stored(shared.groupBy("anchor", "segment").agg(
+        F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("key", "first", "count")).alias("at")), "kinds")
+    whole = shared.join(kinds.where("n > 1").select("anchor", "segment"), ["anchor", "segment"]).select("key", "first", "count")
+    mixed = kinds.where("mixed")
+    crowded = mixed.groupBy("anchor").count().where(F.col("count") > SEGMENTS_PER_GROUP).select("anchor", F.lit(True).alias("crowded"))
+    disputed = mixed.join(crowded, "anchor", "left").select(
+        "at.*", (F.col("n") > 1).alias("whole"), "anchor", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    return whole, disputed
+
+
+def _disputed_bytes(texts: DataFrame, disputed: DataFrame, length: int) -> DataFrame:
     """The bytes of every segment in dispute."""
-    wanted = (judged.where("anchor is not null").groupBy("key")
-              .agg(F.collect_list(F.struct("first", "count", "whole", "anchor")).alias("parts")))
+    wanted = disputed.groupBy("key").agg(
+        F.collect_list(F.struct("first", "count", "whole", "anchor", "crowded")).alias("parts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "first", "count", "whole", "anchor", "bytes"]
+        names = ["key", "first", "count", "whole", "anchor", "crowded", "bytes"]
         for batch in batches:
             rows: list[tuple] = []
             for row in batch.to_pylist():
                 text = _unpacked(row["packed"])
-                rows += [(row["key"], p["first"], p["count"], p["whole"], p["anchor"],
+                rows += [(row["key"], p["first"], p["count"], p["whole"], p["anchor"], p["crowded"],
                           text[p["first"]:p["first"] + p["count"] - 1 + length]) for p in row["parts"]]
                 if len(rows) > 50_000:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
@@ -185,7 +187,7 @@ def _disputed_bytes(texts: DataFrame, judged: DataFrame, length: int) -> DataFra
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
 
     return texts.join(wanted, "key").select("key", "packed", "parts").mapInArrow(
-        cut, "key bigint, first bigint, count bigint, whole boolean, anchor bigint, bytes binary")
+        cut, "key bigint, first bigint, count bigint, whole boolean, anchor bigint, crowded boolean, bytes binary")
 
 
 def repeated_starts(parts: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
@@ -227,10 +229,31 @@ def _settled(disputed: DataFrame, length: int) -> DataFrame:
         return pa.table({"key": pa.array(keys, pa.int64()), "first": pa.array(firsts, pa.int64()),
                          "count": pa.array(counts, pa.int64())})
 
-    return (disputed.groupBy(F.pmod("anchor", F.lit(groups)).alias("group"))
+    return (disputed.where("not crowded").groupBy(F.pmod("anchor", F.lit(groups)).alias("group"))
             .applyInArrow(settle, "key bigint, first bigint, count bigint"))
 
 
+def _settled_by_string(disputed: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with too many different segments for one task.
+
+    Their strings are dealt out one by one, by both hashes, and counted.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, first, whole, data in zip(*(column.to_pylist() for column in batch.columns)):
+                hashes = [PrefixHashes(np.frombuffer(data, np.uint8), base).windows(length) for base in (FIRST_BASE, SECOND_BASE)]
+                n = len(hashes[0])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, key)), pa.array(first + np.arange(n)), pa.array([whole] * n), *map(_signed, hashes)],
+                    ["key", "first", "whole", "one", "two"])
+
+    found = stored(disputed.where("crowded").select("key", "first", "whole", "bytes").mapInArrow(
+        strings, "key bigint, first bigint, whole boolean, one bigint, two bigint"), "strings")
+    repeated = stored(found.groupBy("one", "two").count().where("count > 1").select("one", "two"), "repeated-strings")
+    return found.where("not whole").join(repeated, ["one", "two"]).select("key", "first", F.lit(1).cast("bigint").alias("count"))
+
+
 def without_spans(text: bytes, firsts: list[int], counts: list[int], length: int = LENGTH) -> dict:
     """A text without the strings that start in the given runs of starts.
 
@@ -264,9 +287,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.drop(*added)
     key = F.xxhash64("doc_id", "text").alias("key")
     packed = _packed(F.col("text")).alias("packed")
-    judged = stored(_judged(_segment_rows(docs.select(key, "text"), length)), "segments")
-    disputed = stored(_disputed_bytes(docs.select(key, packed), judged, length), "disputed")
-    spans = (judged.where("whole").select("key", "first", "count").union(_settled(disputed, length))
+    whole, kinds = _judged(_segment_rows(docs.select(key, "text"), length))
+    disputed = stored(_disputed_bytes(docs.select(key, packed), kinds, length), "disputed")
+    spans = (whole.union(_settled(disputed, length)).union(_settled_by_string(disputed, length))
              .groupBy("key").agg(F.collect_list("first").alias("firsts"), F.collect_list("count").alias("counts")))
 
     def cut(packed: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:

@@ -59,3 +59,8 @@ def test_blocks_of_long_texts_join(spark, monkeypatch):
 def test_texts_lose_whole_characters_only():
     text = "é".encode() * 300
     assert repeats.without_spans(text, [1], [1], 200)["text"] == "é" * 199
+
+
+def test_crowded_anchors_are_settled_string_by_string(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(repeats, "SEGMENTS_PER_GROUP", 2)
+    check(read_table(spark, sf0001, "documents"))
