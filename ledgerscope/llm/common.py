@@ -16,8 +16,23 @@ from ledgerscope.session import scratch_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Bytes of texts that a Python worker gets at a time.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in small batches, whatever their length.
+
+    A smaller bound that the session already has is kept.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(setting).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a table folder."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -27,6 +42,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then read finished files, so a lost executor costs no
     recomputation, and Spark knows the size of the table when it plans joins.
     """
+    bound_batches(df.sparkSession)
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ are packed again, for as long as that saves sequences.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,53 +25,68 @@ from ledgerscope.llm.common import partitions_for, read_table, stored, worker_ca
 SEQUENCE = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_GROUP = 50_000
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers at most.
+REMEMBERED_WORDS = 300_000
 TAIL = b".,;:!?"
 
 
 class WordTokens:
     """Token ids of texts by a tokenizer that never joins words.
 
-    For tokenizers that drop white space and fold case, a text's ids are those
-    of its words in a row. Most words of a corpus are frequent, so their ids
-    are remembered as bytes (little-endian, 32 bits each).
+    For tokenizers that drop white space, fold case and mark the end of every
+    word, a text's ids are those of its words in a row. Most words of a corpus
+    are frequent, so the ids of words that come up in more than one batch are
+    remembered as bytes (little-endian, 32 bits each).
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Remember the ids of new words; punctuation after a letter is a token of its own."""
-        known = self.known
-        if len(known) + len(words) > REMEMBERED_WORDS:
-            known.clear()
-        stems = {word: word.rstrip(TAIL) for word in words}
-        split = {word: stem for word, stem in stems.items() if stem != word and stem[-1:].isalpha()}
-        wanted = list({part for word in words for part in
-                       ((split[word], word[len(split[word]):]) if word in split else (word,))} - known.keys())
-        for at in range(0, len(wanted), 10_000):
-            some = wanted[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            for word, encoding in zip(some, found):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
-        for word, stem in split.items():
-            known[word] = known[stem] + known[word[len(stem):]]
+        self.once: set[int] = set()
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(encoding.ids, "<u4")
+
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words. Those of letters only are tokenized together, many at a time."""
+        found: dict[bytes, bytes] = {}
+        plain, other = [], []
+        for word in words:
+            (plain if word.decode().isalpha() else other).append(word)
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            ids = next(self.encode([b" ".join(some).decode()]))
+            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+            found.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+        for at in range(0, len(other), 1000):
+            some = other[at:at + 1000]
+            found.update(zip(some, (ids.tobytes() for ids in self.encode([w.decode() for w in some]))))
+        return found
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text. Special tokens are matched in their own case only."""
         split = [(text if b"<|" in text else text.lower()).split() for text in texts]
         new = set().union(*split) - self.known.keys()
-        if new:
-            before = len(self.known)
-            self.learn(new)
-            if len(self.known) < before:
-                self.learn(set().union(*split) - self.known.keys())
+        # punctuation after a letter is a token of its own, so the word before it is looked up
+        stems = {word: stem for word in new if (stem := word.rstrip(TAIL)) != word and stem[-1:].isalpha()}
+        wanted = (new - stems.keys()) | set(stems.values()) | {word[len(stem):] for word, stem in stems.items()}
+        fresh = self.learn(wanted - self.known.keys())
+        every = self.known | fresh
+        for word, stem in stems.items():
+            every[word] = every[stem] + every[word[len(stem):]]
         for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(every.__getitem__, words))
+        marks = {hash(word) & 0xFFFFFFFF: word for word in new}
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known.update((word, every[word]) for mark, word in marks.items() if mark in self.once)
+        self.once = (self.once if len(self.once) < REMEMBERED_WORDS else set()) | marks.keys()
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, keep_ids: bool = True) -> DataFrame:
@@ -87,12 +103,11 @@ def pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, keep_
     def cut(texts: pa.Array) -> pa.Array:
         tokens = worker_cache(f"tokens_{zlib.crc32(definition.encode())}", lambda: WordTokens(definition))
         out, texts = [], texts.cast(pa.binary()).to_pylist()
-        for at in range(0, len(texts), 1000):
-            for ids in tokens.ids([t or b"" for t in texts[at:at + 1000]]):
-                ids += END_OF_DOCUMENT.to_bytes(4, "little")
-                parts = [ids[k:k + 4 * sequence] for k in range(0, len(ids), 4 * sequence)]
-                out.append([(k, k * sequence, len(p) // 4, zlib.crc32(p), *([p] if keep_ids else []))
-                            for k, p in enumerate(parts)])
+        for ids in tokens.ids([t or b"" for t in texts]):
+            ids += END_OF_DOCUMENT.to_bytes(4, "little")
+            parts = [ids[k:k + 4 * sequence] for k in range(0, len(ids), 4 * sequence)]
+            out.append([(k, k * sequence, len(p) // 4, zlib.crc32(p), *([p] if keep_ids else []))
+                        for k, p in enumerate(parts)])
         flat = [row for rows in out for row in rows]
         columns = [pa.array(c, t) for c, (_, t) in zip(zip(*flat) if flat else [[]] * len(fields), fields)]
         ends = np.concatenate(([0], np.cumsum(list(map(len, out))))).astype(np.int32)
