@@ -368,6 +368,9 @@ def balancing_experiment(frame: DataFrame, methods=BALANCING_METHODS, k: int = 3
         params = {"ratio": 20} if method == "under_sample" else {}
         if method == "smoteenn":
             params = {"dims": MODEL_FEATURES}
+        nothing = dict.fromkeys(("roc_auc", "pr_auc", "recall_at_95_precision"), math.nan)
+        if train.select(LABEL).distinct().count() < 2:
+            return method, nothing  # a fold that teaches one class only has no metrics
         balanced = materialize(balance(train, method, seed, **params))
         m = train_and_evaluate(balanced, test, "boosted_trees", gbt_params, "weight")
         return method, m

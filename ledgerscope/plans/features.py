@@ -84,10 +84,10 @@ def feature_table(transfers: DataFrame, accounts: DataFrame,
                         lookback=SENDER_LOOKBACK)
     df = toxic_exposure(_history_features(df))
     df = H.finish_rows(df).join(pair_features, "txn_id", "left")
-    df = account_hub_score(df)
-    entropy = counterparty_entropy(split).withColumnRenamed("account", "_acct")
+    df = account_hub_score(df, by=["split"])
+    entropy = counterparty_entropy(split, by=["split"]).withColumnRenamed("account", "_acct")
     df = (df.withColumn("_acct", F.upper(F.trim("account")))
-          .join(entropy, "_acct", "left").drop("_acct")
+          .join(entropy, ["split", "_acct"], "left").drop("_acct")
           .withColumn("counterparty_entropy_28d",
                       F.coalesce("counterparty_entropy_28d", F.lit(0.0))))
     return df
@@ -150,17 +150,16 @@ def run_build_time_feature_tables(spark: SparkSession, data_dir: str) -> DataFra
     return write_feature_tables(table, scratch_path(spark, "time-features"))
 
 
-CHECKED_WORDS = ("rolling", "burst", "entropy", "anomaly")
+CHECKED_WORDS = ("burst", "entropy", "anomaly")
 
 
-def validate_features(table: DataFrame, label: str = "is_laundering",
-                      checked: int = 5) -> DataFrame:
+def validate_features(table: DataFrame, label: str = "is_laundering") -> DataFrame:
     """Checks of a written feature table, one row each: rows per split,
-    column count, NULLs in the first ``checked`` columns whose names mention
-    rolling, burst, entropy or anomaly, and rows per label."""
+    column count, NULLs in every rolling column and in every column whose name
+    mentions burst, entropy or anomaly, and rows per label."""
     spark = table.sparkSession
-    watched = [c for c in table.columns if any(w in c.lower() for w in CHECKED_WORDS)]
-    watched = watched[:checked]
+    watched = [c for c in table.columns
+               if c in B.ROLLING_COLUMNS or any(w in c.lower() for w in CHECKED_WORDS)]
     per_split = table.groupBy("split").agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("rows").alias("check"), F.col("split").alias("name"), "value")
     nulls = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in watched] or

@@ -8,6 +8,7 @@ executors, so a lost executor never takes a needed file with it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -56,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
+    if not configured and re.fullmatch(r"local(\[.*\])?", sc.master):
         configured = tempfile.mkdtemp(prefix="ledgerscope-ckpt-")
     if not configured:
         raise RuntimeError(
