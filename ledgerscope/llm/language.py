@@ -75,13 +75,24 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def training_sample(docs: DataFrame) -> list[tuple[str, str]]:
-    """A repeatable, bounded sample of labelled texts: (language, excerpt)."""
-    labelled = docs.where("lang is not null and text is not null and text != ''")
-    common = [r.lang for r in labelled.groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    start = labelled.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (start.where(F.col("lang").isin(common)).withColumn("n", F.row_number().over(order))
+    """A repeatable, bounded sample of labelled texts: (language, excerpt).
+
+    The share of a language's texts to rank follows from how many different
+    ones it has, so few reach the ranking however large the corpus. Copies of a
+    text count once.
+    """
+    labelled = docs.where("lang is not null and text is not null and text != ''").select(
+        "lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    common = {r.lang: r.texts for r in labelled.groupBy("lang")
+              .agg(F.count("*").alias("docs"), F.approx_count_distinct("hash").alias("texts"))
+              .orderBy(F.desc("docs"), "lang").limit(MAX_LANGUAGES).collect()}
+    if not common:
+        return []
+    shares = F.create_map(*[F.lit(x) for lang, texts in common.items()
+                            for x in (lang, min(1.0, 4 * DOCS_PER_LANGUAGE / texts))])
+    near = labelled.where(F.pmod("hash", F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)).distinct()
+    order = Window.partitionBy("lang").orderBy("hash", "text")
+    rows = (near.withColumn("n", F.row_number().over(order))
             .where(F.col("n") <= DOCS_PER_LANGUAGE).orderBy("n", "lang").collect())
     return [(r.lang, r.text) for r in rows]
 
