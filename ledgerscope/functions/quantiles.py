@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ..session import store
+
 _INF = float("inf")
 
 
@@ -52,7 +54,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         cols[f"_w_{i}"] = h - F.floor(h)
         cols[f"_lo_{i}"] = F.col("_b")[2 * i]
         cols[f"_hi_{i}"] = F.col("_b")[2 * i + 1]
-    stats = stats.withColumns(cols).drop("_b")
+    # a few numbers per group: as a stored table they are broadcast by size, and
+    # the values themselves are never exchanged on the group
+    stats = store(stats.withColumns(cols).drop("_b"), "quantile-brackets")
 
     joined = data.join(stats, by, "inner")
     counts = []
@@ -68,7 +72,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         fixed[f"_lo_{i}"] = F.when(lo_ok, F.col(f"_lo_{i}")).otherwise(F.lit(-_INF))
         fixed[f"_hi_{i}"] = F.when(hi_ok, F.col(f"_hi_{i}")).otherwise(F.lit(_INF))
         fixed[f"_clt_{i}"] = F.when(lo_ok, F.col(f"_clt_{i}")).otherwise(F.lit(0))
-    stats = stats.withColumns(fixed)
+    stats = store(stats.withColumns(fixed), "quantile-bounds")
 
     in_any = F.lit(False)
     for i in range(len(probs)):

@@ -32,25 +32,28 @@ from ..sources.transfers import feed
 from .balancing import balance
 from .metrics import evaluate
 from .prep import fit_medians, impute
+from .row_features import round_flags
 from .sampling import LABEL, class_weights, stratified_folds, stratified_split
 
 MODEL_FEATURES = ["amount_paid", "amount_received", "hour"]
+SEARCH_FEATURES = [*MODEL_FEATURES, "is_round_100", "is_round_1000", "is_multiple_500"]
 
 
 def model_frame(transfers: DataFrame) -> DataFrame:
     """One row per transfer: id, label and the numeric model inputs."""
-    return transfers.select("txn_id", F.col(LABEL).cast("int").alias(LABEL),
+    flags = [c for c in SEARCH_FEATURES if c not in MODEL_FEATURES]
+    return round_flags(transfers).select("txn_id", *flags, F.col(LABEL).cast("int").alias(LABEL),
                             F.col("amount_paid").cast("double").alias("amount_paid"),
                             F.col("amount_received").cast("double").alias("amount_received"),
                             F.hour("ts").cast("double").alias("hour"))
 
 
 def holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2,
-            seed: int = 42) -> tuple[DataFrame, DataFrame]:
+            seed: int = 42, features=MODEL_FEATURES) -> tuple[DataFrame, DataFrame]:
     """Stratified train/test rows with gaps filled by train medians."""
     split = stratified_split(model_frame(feed(spark, data_dir)), test_size, seed)
     train = split.where(F.col("split") == "train")
-    medians = fit_medians(train, MODEL_FEATURES)
+    medians = fit_medians(train, features)
     split = impute(split, medians)
     return (split.where(F.col("split") == "train").drop("split"),
             split.where(F.col("split") == "test").drop("split"))
@@ -169,10 +172,10 @@ def predict(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> Data
 
 
 def train_and_evaluate(train: DataFrame, test: DataFrame, name: str, params: dict | None = None,
-                       weight_col: str | None = None) -> dict:
+                       weight_col: str | None = None, features=MODEL_FEATURES) -> dict:
     """Fit, score the holdout and return its metrics and the fit time."""
     start = time.time()
-    model = fit(train, name, params, weight_col)
+    model = fit(train, name, params, weight_col, features)
     fit_seconds = time.time() - start
     scored = predict(model, test).cache()
     metrics = evaluate(scored, label="y_true", score="y_proba")
@@ -258,14 +261,14 @@ SEARCH_SPACE = {
 
 
 def _trial(train: DataFrame, test: DataFrame, phase: str, method: str, name: str,
-           params: dict) -> dict:
+           params: dict, features) -> dict:
     start = time.time()
     record = {"phase": phase, "balancing_method": method, "model_name": name,
               "params": json.dumps(params, sort_keys=True)}
     try:
         balanced = materialize(balance(train, method))
         n_train = balanced.count()
-        metrics = train_and_evaluate(balanced, test, name, params, "weight")
+        metrics = train_and_evaluate(balanced, test, name, params, "weight", features)
         record.update({k: metrics[k] for k in
                        ("pr_auc", "roc_auc", "precision", "recall", "f1",
                         "recall_at_80_precision", "recall_at_90_precision",
@@ -285,7 +288,7 @@ def _best(records: list[dict]) -> dict | None:
 
 
 def model_search(train: DataFrame, test: DataFrame, n_draws: int = 10, seed: int = 42,
-                 parallelism: int = 4) -> DataFrame:
+                 parallelism: int = 4, features=SEARCH_FEATURES) -> DataFrame:
     """Balancing phase (logistic regression under none, class_weight,
     under_sample), model phase (logistic regression and random forest under
     the winning method), tuning phase (``n_draws`` random draws of the
@@ -295,7 +298,7 @@ def model_search(train: DataFrame, test: DataFrame, n_draws: int = 10, seed: int
 
     def run_phase(specs):
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            out = list(pool.map(lambda s: _trial(train, test, *s), specs))
+            out = list(pool.map(lambda s: _trial(train, test, *s, features), specs))
         for rec in out:
             rec["trial"] = len(records) + 1
             records.append(rec)
@@ -329,16 +332,17 @@ def leaderboard(log: DataFrame, top: int = 5) -> DataFrame:
 
 
 def write_log(log: DataFrame, out_dir: str) -> None:
-    log.coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    log.coalesce(1).write.option("header", True).csv(out_dir)
 
 
 def run_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = holdout(spark, data_dir)
+    train, test = holdout(spark, data_dir, features=SEARCH_FEATURES)
     train, test = materialize(train), materialize(test)
     log = model_search(train, test)
     out = scratch_path(spark, "experiment-log")
-    write_log(log, out)
-    return spark.read.schema(LOG_SCHEMA).option("header", True).csv(out)
+    write_log(log, f"{out}/trials")
+    write_log(leaderboard(log), f"{out}/top-trials")
+    return spark.read.schema(LOG_SCHEMA).option("header", True).csv(f"{out}/trials")
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

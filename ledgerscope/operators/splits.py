@@ -35,7 +35,7 @@ def temporal_split(transfers: DataFrame, val_days: int = 14, test_days: int = 7)
 
 def write_splits(df: DataFrame, out_dir: str) -> DataFrame:
     """Write rows partitioned by ``split`` and return per-split row counts."""
-    df.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    df.write.partitionBy("split").parquet(out_dir)
     return (df.sparkSession.read.parquet(out_dir).groupBy("split")
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -43,8 +43,8 @@ def write_splits(df: DataFrame, out_dir: str) -> DataFrame:
 def run_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     split = temporal_split(feed(spark, data_dir))
     out = scratch_path(spark, "splits")
-    write_splits(split, out)
-    return spark.read.parquet(out).select("txn_id", "ts", "split")
+    write_splits(split, f"{out}/rows").coalesce(1).write.option("header", True).csv(f"{out}/row-counts")
+    return spark.read.parquet(f"{out}/rows").select("txn_id", "ts", "split")
 
 
 TEMPORAL_SPLIT_SQL = """

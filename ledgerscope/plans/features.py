@@ -94,7 +94,7 @@ def feature_table(transfers: DataFrame, accounts: DataFrame,
 
 
 def write_feature_tables(df: DataFrame, out_dir: str) -> DataFrame:
-    df.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    df.write.partitionBy("split").parquet(out_dir)
     return df.sparkSession.read.parquet(out_dir)
 
 

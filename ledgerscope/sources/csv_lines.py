@@ -15,10 +15,13 @@ minimum per file joined back, so no file is ever gathered into one task.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import checkpoint_root
 from .transfers import read_table
 
 # The header columns of a delivered file, in order.
@@ -28,7 +31,7 @@ HEADER = ["Timestamp", "From Bank", "Account", "To Bank", "Account", "Amount Rec
 TEXT_FIELDS = ["ts_text", "from_bank", "account", "to_bank", "counterparty",
                "amount_received_text", "receiving_currency", "amount_paid_text",
                "payment_currency", "payment_format", "is_laundering_text"]
-TIME_FORMAT = "yyyy/MM/dd HH:mm"
+TIME_FORMAT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$"
 DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 PARSED_COLUMNS = ["file_name", "line_no", "ts", "from_bank", "account", "to_bank",
@@ -53,7 +56,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = F.from_csv("_text", schema, {"mode": "PERMISSIVE", "nullValue": "\u0000"})
     parsed = body.withColumn("_n", n_fields).withColumn("_f", fields).select(
         "file_name", "line_no", "line", "_n", "_f.*")
-    ts = F.try_to_timestamp(F.col("ts_text"), F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+    # never through a zoned timestamp, which would shift times that a zone skips
+    ts = (F.when(F.col("ts_text").rlike(TIME_FORMAT), F.translate("ts_text", "/", "-"))
+          .try_cast("timestamp_ntz"))
     parsed = parsed.withColumn("ts", ts)
     amount_ok = (F.col("amount_received_text").rlike(DECIMAL)
                  & F.col("amount_paid_text").rlike(DECIMAL))
@@ -74,40 +79,45 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def finished_conversion(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of a conversion below ``out_dir`` that was written to its end, if any.
+
+    The report is written last, so its marker vouches for all three tables.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/*/report/_SUCCESS")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    markers = store.globStatus(pattern)
+    return markers[0].getPath().getParent().getParent().toString() if markers else None
 
 
 def ingest_transfer_files(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Convert the lines once into Parquet under ``out_dir``.
 
-    A rerun reuses the stored output only when both tables were written
-    completely (their ``_SUCCESS`` markers exist); otherwise it converts
-    again. Returns parsed rows, quarantine and per-file counts.
+    Every conversion writes to a folder of its own, and a rerun reuses one only
+    if it is complete. Returns parsed rows, quarantine and per-file counts of
+    lines read, parsed and quarantined.
     """
     spark = lines.sparkSession
-    parsed_path, bad_path = f"{out_dir}/parsed", f"{out_dir}/quarantine"
-    complete = (path_exists(spark, f"{parsed_path}/_SUCCESS")
-                and path_exists(spark, f"{bad_path}/_SUCCESS"))
-    if not complete:
+    done = finished_conversion(spark, out_dir)
+    if done is None:
+        done = f"{out_dir}/{uuid.uuid4().hex[:12]}"
         good, bad = parse_lines(lines)
-        good.write.mode("overwrite").parquet(parsed_path)
-        bad.write.mode("overwrite").parquet(bad_path)
-    good = spark.read.parquet(parsed_path)
-    bad = spark.read.parquet(bad_path)
-    read = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_read"))
-    ok = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("parsed"))
-    nok = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined"))
-    report = (read.join(ok, "file_name", "left").join(nok, "file_name", "left")
-              .fillna(0, ["parsed", "quarantined"]))
-    return good, bad, report
+        good.write.parquet(f"{done}/parsed")
+        bad.write.parquet(f"{done}/quarantine")
+        counts = [lines.select("file_name", F.lit("lines_read").alias("kind"))] + [
+            spark.read.parquet(f"{done}/{table}").select("file_name", F.lit(kind).alias("kind"))
+            for table, kind in (("parsed", "parsed"), ("quarantine", "quarantined"))]
+        (reduce(DataFrame.unionByName, counts).groupBy("file_name")
+         .agg(*[F.count_if(F.col("kind") == k).alias(k) for k in ("lines_read", "parsed", "quarantined")])
+         .write.parquet(f"{done}/report"))
+    parsed, quarantine, report = (spark.read.parquet(f"{done}/{t}") for t in ("parsed", "quarantine", "report"))
+    return parsed, quarantine, report
 
 
 def run_ingest_transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _, _ = ingest_transfer_files(read_table(spark, data_dir, "transfer_lines"),
-                                       scratch_path(spark, "ingest"))
+    """Parsed rows of all deliveries; unchanged files are converted once a session."""
+    lines = read_table(spark, data_dir, "transfer_lines")
+    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    version = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    good, _, _ = ingest_transfer_files(lines, f"{checkpoint_root(spark)}/ingest-{version}")
     return good

@@ -112,8 +112,8 @@ def load_transfers(transfers: DataFrame, out_dir: str) -> tuple[DataFrame, LoadR
     spark = transfers.sparkSession
     good, bad = clean_transfers(transfers)
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    good.write.mode("overwrite").parquet(clean_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    good.write.parquet(clean_path)
+    bad.write.parquet(quarantine_path)
     counts = transfers.agg(F.count(F.lit(1)).alias("n"),
                            F.count_distinct("txn_id").alias("d")).first()
     written = spark.read.parquet(clean_path)
@@ -122,7 +122,7 @@ def load_transfers(transfers: DataFrame, out_dir: str) -> tuple[DataFrame, LoadR
     report = LoadReport(int(counts["n"]), int(counts["n"] - counts["d"]), n_bad,
                         n_written, clean_path, quarantine_path)
     spark.createDataFrame([(json.dumps(report.__dict__),)], "report string") \
-        .coalesce(1).write.mode("overwrite").text(f"{out_dir}/report")
+        .coalesce(1).write.text(f"{out_dir}/report")
     return written, report
 
 
