@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ledgerscope.functions.components import connected_components
 from ledgerscope.llm.common import fresh_key, read_table, stored
-from ledgerscope.llm.components import connected_components
 
 #: Up to so many fingerprints, comparing all of a posting list's pairs in the
 #: task is cheaper than looking up every fingerprint's neighbours.

@@ -70,7 +70,7 @@ def test_large_posting_lists_link_like_small_ones(monkeypatch):
 
 
 def test_a_chain_of_links_is_one_group(spark):
-    from ledgerscope.llm.components import connected_components
+    from ledgerscope.functions.components import connected_components
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(chain).collect()}
     assert got == {**{i: 0 for i in range(1, 41)}, 101: 100}
