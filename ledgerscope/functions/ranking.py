@@ -3,9 +3,9 @@
 A window with no partition key (a global ``row_number`` or cumulative sum)
 runs in one task over the whole table. Here rows are first put into buckets
 whose order agrees with the wanted order: fixed-width buckets of a uniform
-hash, or quantile buckets of the ordering key. Bucket totals form a small
-table (at most ``groups x buckets`` rows, a parameter, never the data size);
-its running totals give each bucket's offset, and the exact window then runs
+hash, or quantile buckets of the ordering key. A bucket holds about
+``ROWS_PER_BUCKET`` rows however large the table is. Bucket totals form a small
+table, about a millionth of the data; its running totals give each bucket's offset, and the exact window then runs
 inside each bucket only.
 """
 
@@ -17,31 +17,30 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+ROWS_PER_BUCKET = 1_000_000
 
 
-def uniform_bucket(u: Column, buckets: int = 64) -> Column:
-    """Bucket of a number uniform in [0, 1): order-preserving, balanced."""
+def uniform_bucket(u: Column, rows: int) -> Column:
+    """Bucket of a number uniform in [0, 1): order-preserving, balanced, and as
+    many as ``rows`` rows need (a few at least, so that small tables spread)."""
+    buckets = max(16, -(-rows // ROWS_PER_BUCKET))
     return F.least(F.floor(u * buckets), F.lit(buckets - 1)).cast("int")
 
 
 def quantile_bucket(df: DataFrame, key: str, buckets: int | None = None,
                     out: str = "_bucket", rel_error: float = 1e-4,
-                    rows_per_bucket: int = 1_000_000,
-                    max_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add an order-preserving bucket of ``key`` from its approximate quantiles.
 
     Without an explicit ``buckets`` the count is sized so a bucket holds about
-    ``rows_per_bucket`` rows (at most ``max_buckets``). Only the bucket
-    boundaries reach the driver.
+    ``rows_per_bucket`` rows. Only the bucket boundaries reach the driver.
     """
     if buckets is None:
-        n = df.count()
-        buckets = int(min(max_buckets, max(1, -(-n // rows_per_bucket))))
+        buckets = max(1, -(-df.count() // rows_per_bucket))
     if buckets <= 1:
         return df.withColumn(out, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    inner = df.approxQuantile(key, probs, rel_error)
+    inner = df.approxQuantile(key, probs, min(rel_error, 0.25 / buckets))
     splits = [float("-inf")] + sorted(set(float(x) for x in inner)) + [float("inf")]
     casted = df.withColumn("_bkey", F.col(key).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_bkey", outputCol=out,

@@ -58,11 +58,13 @@ SELECT txn_id, position FROM p WHERE position % 10 = 0
 """
 
 
-def class_positions(df: DataFrame, seed: int = 42, label: str = LABEL) -> DataFrame:
+def class_positions(df: DataFrame, seed: int = 42, label: str = LABEL,
+                    n_rows: int | None = None) -> DataFrame:
     """``class_pos``: 0-based position of the row in a seeded random order of
-    its label's rows."""
+    its label's rows. ``n_rows``, the table's size, is counted if not given."""
     u = uniform_hash(seed, "txn_id")
-    keyed = df.withColumn("_u", u).withColumn("_bucket", uniform_bucket(F.col("_u")))
+    n_rows = df.count() if n_rows is None else n_rows
+    keyed = df.withColumn("_u", u).withColumn("_bucket", uniform_bucket(F.col("_u"), n_rows))
     ranked = positions(keyed, "_bucket", ["_u", "txn_id"], by=[label], name="class_pos")
     return ranked.drop("_u", "_bucket")
 
@@ -97,7 +99,7 @@ def per_class_sample(df: DataFrame, frac: float = 0.001, max_samples: int = 50_0
     """``min(int(N * frac), max_samples) // 2`` random rows of each label."""
     n_total = df.count()
     per_class = min(int(n_total * frac), max_samples) // 2
-    return (class_positions(df, seed, label).where(F.col("class_pos") < per_class)
+    return (class_positions(df, seed, label, n_total).where(F.col("class_pos") < per_class)
             .drop("class_pos"))
 
 
@@ -111,7 +113,7 @@ def under_sample(df: DataFrame, ratio: float = 1.0, seed: int = 42,
     counts = label_counts(df, label)
     pos, neg = counts.get(1, 0), counts.get(0, 0)
     keep = min(int(pos * ratio), neg)
-    ranked = class_positions(df, seed, label)
+    ranked = class_positions(df, seed, label, sum(counts.values()))
     return (ranked.where((F.col(label) == 1) | (F.col("class_pos") < keep))
             .drop("class_pos"))
 
