@@ -136,17 +136,18 @@ def with_class_balance(df: DataFrame, weight_col: str | None) -> tuple[DataFrame
 
 
 ROWS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 4
 
 
 def right_sized(df: DataFrame) -> DataFrame:
-    """Cache the training rows in about ``ROWS_PER_PARTITION`` rows per
-    partition (never more partitions than the input has): iterative learners
-    run one job per iteration, and tiny partitions only add task overhead."""
-    n = df.count()
-    wanted = max(1, -(-n // ROWS_PER_PARTITION))
-    if wanted < df.rdd.getNumPartitions():
-        df = df.coalesce(wanted)
-    return df.cache()
+    """Cache the training rows in about ``ROWS_PER_PARTITION`` rows per partition.
+
+    Learners that draw rows do so by partition and place. Rows are therefore
+    dealt and sorted by their content, so that the same rows and seed give the
+    same model, however the input was laid out.
+    """
+    wanted = max(MIN_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(wanted, *df.columns).sortWithinPartitions(*df.columns).cache()
 
 
 def fit(train: DataFrame, name: str, params: dict | None = None,
@@ -159,7 +160,9 @@ def fit(train: DataFrame, name: str, params: dict | None = None,
     est = make_estimator(name, params, train, weight_col)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features",
                                             handleInvalid="keep"), est])
-    return pipe.fit(train)
+    model = pipe.fit(train)
+    train.unpersist()
+    return model
 
 
 def predict(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
