@@ -55,11 +55,15 @@ class WordTokens:
             yield np.array(encoding.ids, "<u4")
 
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words. Those of letters only are tokenized together, many at a time."""
+        """Ids of words. Those of ASCII letters only are tokenized together, many at a time.
+
+        Some other letters fall apart into a letter and a mark when they are
+        normalized, so a word with them can hold several ends of words.
+        """
         found: dict[bytes, bytes] = {}
         plain, other = [], []
         for word in words:
-            (plain if word.decode().isalpha() else other).append(word)
+            (plain if word.isalpha() else other).append(word)
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
             ids = next(self.encode([b" ".join(some).decode()]))

@@ -48,6 +48,16 @@ def test_odd_rows(spark):
     assert packing.pack(packing.pieces(docs.limit(0), FILE)).count() == 0
 
 
+def test_letters_that_split_a_word_leave_other_words_alone():
+    tokenizer = Tokenizer.from_file(FILE)
+    texts = ["İstanbul ankara house", "house क़लम ankara", "über straße"]
+    with open(FILE, encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    for _ in range(3):  # later calls use remembered words
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.ids([text.encode() for text in texts])]
+        assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_groups_exchange_loose_pieces(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_GROUP", 200)
     lengths = np.random.default_rng(3).integers(1, 1500, 2000).tolist()
