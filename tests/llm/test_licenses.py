@@ -1,5 +1,7 @@
 """Licence scans match entire wordings only."""
 
+from pyspark.sql import functions as F
+
 from ledgerscope.llm import licenses
 from ledgerscope.llm.common import read_table
 
@@ -30,3 +32,25 @@ def test_every_notice_line_of_the_corpus_is_found(spark, sf001):
     expected = {d: sorted({lines[x] for x in t.split("\n") if x in lines}) for d, t in texts.items()}
     got = {r.doc_id: r.notices for r in licenses.run_license_scan(spark, sf001).collect()}
     assert got == expected and any(got.values())
+
+
+def test_whole_licence_texts_are_recognised(spark):
+    texts = {f"{file.parent.name} {file.stem}": file.read_text(encoding="utf-8") for file in licenses.WORDINGS.glob("*/*.txt")}
+    assert {"Apache-2.0 1", "GPL-2.0 1", "GPL-3.0 1", "LGPL-2.1 1", "LGPL-3.0 1", "MPL-2.0 1", "CC0-1.0 1", "CC-BY-SA-4.0 1"} <= texts.keys()
+    apache = texts["Apache-2.0 1"]
+    # made-up holder and year
+    texts["Apache-2.0 filled"] = apache.replace("[yyyy] [name of copyright owner]", "2020 Some One")
+    texts["Apache-2.0 terms"] = apache.split("APPENDIX")[0]
+    texts["GPL-3.0 wrapped"] = texts["GPL-3.0 1"].replace("http:", "https:").replace("; ", ";\n")
+    texts["MIT untitled"] = MIT.removeprefix("MIT License\n")
+    texts["none"] = apache.replace("perpetual", "revocable")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = {r.doc_id: r.license for r in licenses.scan(docs, licenses.known_digests(spark)).collect()}
+    assert got == {name: None if name == "none" else name.split(" ")[0] for name in texts}
+
+
+def test_wordings_name_one_licence_each(spark):
+    rows = [(name, text) for name, texts in licenses.KNOWN.items() for text in texts]
+    wordings = spark.createDataFrame(rows, "license string, text string").withColumn("text", licenses.canonical(F.col("text")))
+    shared = wordings.groupBy(F.regexp_replace("text", "\n", "")).agg(F.count_distinct("license").alias("n"))
+    assert shared.where("n > 1").count() == 0
