@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the documents and place them in sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(pieces(docs.select("doc_id", "source", "text"), tokenizer, keep_ids=False))
+    return pack(pieces(docs.select("doc_id", "source", "text"), tokenizer))
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The corpus pipeline: every stage's decisions take effect."""
 
+import zlib
+
 import corpus_pipeline as pipeline
 from ledgerscope.llm.common import read_table, stored
 
@@ -17,6 +19,7 @@ def test_stages(spark, sf001):
     assert docs.groupBy("doc_id").count().where("count > 2").count() == 0
     packed = pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed.limit(1000).collect())
 
 
 def test_no_documents(spark, sf0001):
