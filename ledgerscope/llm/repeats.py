@@ -14,8 +14,11 @@ anchor and the run of strings that chose it). Segments meet by their anchor:
 - different segments around the same anchor share some of their strings at
   most. Their bytes are gathered, and the suffixes starting in them are sorted
   by the hash of their first ``length`` bytes, which prefix polynomial hashes
-  give in constant time. Neighbours with equal hashes are compared by a second,
-  independent hash before they count.
+  give in constant time. Neighbours with equal hashes are compared byte by byte
+  before they count.
+
+Different strings can have the same polynomial hash. Such hashes only bring
+strings together here; whole segments are told apart by a cryptographic digest.
 
 Exchanges carry segments (under 2% of the positions), the disputed segments'
 bytes and the compressed texts.
@@ -24,6 +27,7 @@ bytes and the compressed texts.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,21 +48,20 @@ BLOCK = 1 << 18
 #: Disputed segments that one task sorts together.
 SEGMENTS_PER_GROUP = 5_000
 
-FIRST_BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+#: Strings whose bytes are compared at a time.
+COMPARED = 1 << 16
+BASE = 0x9E3779B97F4A7C15
 
 
 class PrefixHashes:
-    """Polynomial hashes, modulo 2**64, of any substring of a byte array."""
+    """Polynomial hashes, modulo 2**64, of the substrings of a byte array."""
 
-    def __init__(self, data: np.ndarray, base: int = FIRST_BASE):
-        powers, self.inverse = worker_cache(f"powers_{base}_{len(data) >> 19}", lambda: _powers(
-            base, ((len(data) >> 19) + 1) << 19))
+    def __init__(self, data: np.ndarray):
+        powers, self.inverse = worker_cache("repeats", f"{len(data) >> 19}", lambda: _powers(
+            BASE, ((len(data) >> 19) + 1) << 19))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=self.sums[1:])
 
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
-
     def windows(self, length: int) -> np.ndarray:
         """Hashes of all substrings of one length, in order."""
         found = self.sums[length:] - self.sums[:-length]
@@ -79,13 +82,18 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def segments(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Segments of one text: first start, number of starts, anchor hash, segment hash."""
-    found = [[np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64)]]
+def digests(data: bytes, starts: list[int], ends: list[int]) -> np.ndarray:
+    """128-bit digests of substrings, as two signed numbers each."""
+    return np.frombuffer(b"".join([hashlib.blake2b(data[a:b], digest_size=16).digest()
+                                   for a, b in zip(starts, ends)]), "<i8").reshape(-1, 2)
+
+
+def segments(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
+    """Segments of one text: first start, number of starts, anchor hash, digest."""
+    data = np.frombuffer(text, np.uint8)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))]
     for at in range(0, len(data) - length + 1, BLOCK):
-        block = data[at:at + BLOCK + length - 1]
-        hashes = PrefixHashes(block)
-        grams = hashes.windows(gram)
+        grams = PrefixHashes(data[at:at + BLOCK + length - 1]).windows(gram)
         # the place in the low bits makes the leftmost of equal grams the smallest
         low = np.uint64(2 * BLOCK - 1)
         smallest = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
@@ -97,8 +105,8 @@ def segments(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[
         anchor = (smallest & low).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
         count = np.diff(np.append(first, len(anchor)))
-        found.append([first + at, count, grams[anchor[first]],
-                      hashes.of(first, first + count - 1 + length)])
+        found.append((first + at, count, grams[anchor[first]],
+                      digests(text, (first + at).tolist(), (first + at + count - 1 + length).tolist())))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -116,19 +124,14 @@ def _unpacked(packed: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(packed)
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
-
-
 def _segment_rows(texts: DataFrame, length: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, keys, held = [], [], 0
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                data = np.frombuffer(text.as_buffer() or b"", np.uint8)
-                if len(data) >= length:
-                    found.append(segments(data, length))
-                    keys.append(np.full(len(found[-1][0]), key, np.int64))
+            for key, text in zip(batch.column(0), batch.column(1).cast(pa.binary()).to_pylist()):
+                if len(text or b"") >= length:
+                    found.append(segments(text, length))
+                    keys.append(pa.repeat(key, len(found[-1][0])))
                     held += len(keys[-1])
                 if held > 200_000:
                     yield _segment_batch(keys, found)
@@ -136,14 +139,14 @@ def _segment_rows(texts: DataFrame, length: int) -> DataFrame:
             if found:
                 yield _segment_batch(keys, found)
 
-    return texts.mapInArrow(rows, "key bigint, first bigint, count bigint, anchor bigint, segment bigint")
+    return texts.mapInArrow(rows, "key binary, first bigint, count bigint, anchor bigint, one bigint, two bigint")
 
 
 def _segment_batch(keys: list, found: list) -> pa.RecordBatch:
-    first, count, anchor, segment = map(np.concatenate, zip(*found))
+    first, count, anchor, digest = map(np.concatenate, zip(*found))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(keys)), pa.array(first), pa.array(count),
-         _signed(anchor), _signed(segment)], ["key", "first", "count", "anchor", "segment"])
+        [pa.concat_arrays(keys), pa.array(first), pa.array(count), pa.array(anchor.view(np.int64)),
+         pa.array(digest[:, 0].copy()), pa.array(digest[:, 1].copy())], ["key", "first", "count", "anchor", "one", "two"])
 
 
 def _judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,12 +157,14 @@ def _judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     to the segments, so a passage that very many documents share is counted in
     parts and its segments are split over tasks.
     """
-    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("segment") != F.max("segment")).alias("mixed"))
+    differ = (F.min("one") != F.max("one")) | (F.min("two") != F.max("two"))
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n"), differ.alias("mixed"))
                      .where("n > 1").select("anchor", "mixed"), "anchors")
     shared = stored(found.join(anchors, "anchor"), "segments")
-    kinds = stored(shared.groupBy("anchor", "segment").agg(
+    same = ["anchor", "one", "two"]
+    kinds = stored(shared.groupBy(*same).agg(
         F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("key", "first", "count")).alias("at")), "kinds")
-    whole = shared.join(kinds.where("n > 1").select("anchor", "segment"), ["anchor", "segment"]).select("key", "first", "count")
+    whole = shared.join(kinds.where("n > 1").select(*same), same).select("key", "first", "count")
     mixed = kinds.where("mixed")
     crowded = mixed.groupBy("anchor").count().where(F.col("count") > SEGMENTS_PER_GROUP).select("anchor", F.lit(True).alias("crowded"))
     disputed = mixed.join(crowded, "anchor", "left").select(
@@ -187,25 +192,38 @@ def _disputed_bytes(texts: DataFrame, disputed: DataFrame, length: int) -> DataF
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
 
     return texts.join(wanted, "key").select("key", "packed", "parts").mapInArrow(
-        cut, "key bigint, first bigint, count bigint, whole boolean, anchor bigint, crowded boolean, bytes binary")
+        cut, "key binary, first bigint, count bigint, whole boolean, anchor bigint, crowded boolean, bytes binary")
 
 
 def repeated_starts(parts: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
     """For each byte string, whether the string of ``length`` bytes at each start
     also starts elsewhere in them.
 
-    The suffixes of all parts are merge-sorted by the hash of their first
-    ``length`` bytes; equal neighbours must also agree in a second hash.
+    The suffixes of all parts are sorted by the hash of their first ``length``
+    bytes, and neighbours with equal hashes are compared byte by byte. Where
+    different strings turn out to have the same hash, all that have it are
+    counted by their bytes.
     """
     sizes = np.array([len(p) - length + 1 for p in parts])
-    first, second = (np.concatenate([PrefixHashes(np.frombuffer(p, np.uint8), base).windows(length)
-                                     for p in parts]) for base in (FIRST_BASE, SECOND_BASE))
-    order = np.argsort(first, kind="stable")
-    same = (first[order[1:]] == first[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
-    repeated = np.zeros(len(first), bool)
-    repeated[order[1:]] |= same
-    repeated[order[:-1]] |= same
-    return np.split(repeated, np.cumsum(sizes)[:-1])
+    hashes = np.concatenate([PrefixHashes(np.frombuffer(p, np.uint8)).windows(length) for p in parts])
+    ends = np.cumsum(sizes)
+    starts = np.arange(len(hashes)) + np.repeat((length - 1) * np.arange(len(parts)), sizes)
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(parts), np.uint8), length)
+    order = np.argsort(hashes, kind="stable")
+    repeated = np.zeros(len(hashes), bool)
+    pairs = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    collided = set()
+    for at in range(0, len(pairs), COMPARED):
+        left, right = order[pairs[at:at + COMPARED]], order[pairs[at:at + COMPARED] + 1]
+        same = (strings[starts[left]] == strings[starts[right]]).all(axis=1)
+        repeated[left[same]] = repeated[right[same]] = True
+        collided.update(hashes[left[~same]].tolist())
+    for shared in collided:
+        alike = np.flatnonzero(hashes == np.uint64(shared))
+        found = [strings[starts[k]].tobytes() for k in alike]
+        count = Counter(found)
+        repeated[alike] = [count[string] > 1 for string in found]
+    return np.split(repeated, ends[:-1])
 
 
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -226,30 +244,30 @@ def _settled(disputed: DataFrame, length: int) -> DataFrame:
             if not whole and found.any():
                 rows += [(key, first + a, b - a) for a, b in zip(*(x.tolist() for x in runs(found)))]
         keys, firsts, counts = zip(*rows) if rows else ([], [], [])
-        return pa.table({"key": pa.array(keys, pa.int64()), "first": pa.array(firsts, pa.int64()),
+        return pa.table({"key": pa.array(keys, pa.binary()), "first": pa.array(firsts, pa.int64()),
                          "count": pa.array(counts, pa.int64())})
 
     return (disputed.where("not crowded").groupBy(F.pmod("anchor", F.lit(groups)).alias("group"))
-            .applyInArrow(settle, "key bigint, first bigint, count bigint"))
+            .applyInArrow(settle, "key binary, first bigint, count bigint"))
 
 
 def _settled_by_string(disputed: DataFrame, length: int) -> DataFrame:
     """The same for anchors with too many different segments for one task.
 
-    Their strings are dealt out one by one, by both hashes, and counted.
+    Their strings are dealt out one by one, by their digests, and counted.
     """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, first, whole, data in zip(*(column.to_pylist() for column in batch.columns)):
-                hashes = [PrefixHashes(np.frombuffer(data, np.uint8), base).windows(length) for base in (FIRST_BASE, SECOND_BASE)]
-                n = len(hashes[0])
+                n = len(data) - length + 1
+                found = digests(data, list(range(n)), list(range(length, length + n)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, key)), pa.array(first + np.arange(n)), pa.array([whole] * n), *map(_signed, hashes)],
-                    ["key", "first", "whole", "one", "two"])
+                    [pa.array([key] * n, pa.binary()), pa.array(first + np.arange(n)), pa.array([whole] * n),
+                     pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["key", "first", "whole", "one", "two"])
 
     found = stored(disputed.where("crowded").select("key", "first", "whole", "bytes").mapInArrow(
-        strings, "key bigint, first bigint, whole boolean, one bigint, two bigint"), "strings")
+        strings, "key binary, first bigint, whole boolean, one bigint, two bigint"), "strings")
     repeated = stored(found.groupBy("one", "two").count().where("count > 1").select("one", "two"), "repeated-strings")
     return found.where("not whole").join(repeated, ["one", "two"]).select("key", "first", F.lit(1).cast("bigint").alias("count"))
 
@@ -285,7 +303,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     docs = docs.drop(*added)
-    key = F.xxhash64("doc_id", "text").alias("key")
+    said = F.concat_ws("\n", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")
+    key = F.unhex(F.md5(said)).alias("key")
     packed = _packed(F.col("text")).alias("packed")
     whole, kinds = _judged(_segment_rows(docs.select(key, "text"), length))
     disputed = stored(_disputed_bytes(docs.select(key, packed), kinds, length), "disputed")

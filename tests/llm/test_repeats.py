@@ -3,6 +3,8 @@
 import hashlib
 from collections import Counter
 
+import numpy as np
+
 from ledgerscope.llm import repeats
 from ledgerscope.llm.common import read_table
 
@@ -64,3 +66,39 @@ def test_texts_lose_whole_characters_only():
 def test_crowded_anchors_are_settled_string_by_string(spark, sf0001, monkeypatch):
     monkeypatch.setattr(repeats, "SEGMENTS_PER_GROUP", 2)
     check(read_table(spark, sf0001, "documents"))
+
+
+def same_hash_texts(size=336):
+    """Two texts that share no string of 200 bytes, yet agree in every polynomial hash modulo 2**64.
+
+    Their difference is a multiple of (1 - x^m) for many powers of two, made up for this test.
+    """
+    difference = np.array([1])
+    for m in (1, 1, 2, 3, 4, 4, 4, 5, 6, 7, 8, 8, 12, 16, 20, 32, 200):
+        difference = np.convolve(difference, np.concatenate(([1], np.zeros(m - 1, int), [-1])))
+    low = -difference.min()
+    one = np.random.default_rng(2).integers(33 + low, 126 - difference.max() + 1, size)
+    two = one.copy()
+    two[:len(difference)] += difference
+    return one.astype(np.uint8).tobytes(), two.astype(np.uint8).tobytes()
+
+
+def test_different_texts_with_equal_hashes_stay():
+    one, two = same_hash_texts()
+    assert repeats.PrefixHashes(np.frombuffer(one, np.uint8)).sums[-1] == repeats.PrefixHashes(np.frombuffer(two, np.uint8)).sums[-1]
+    for parts in ([one, two], [one, two, one], [two[:200], one[:200], two[:200]]):
+        seen = Counter(p[i:i + LENGTH] for p in parts for i in range(len(p) - LENGTH + 1))
+        expected = [[seen[p[i:i + LENGTH]] > 1 for i in range(len(p) - LENGTH + 1)] for p in parts]
+        assert [found.tolist() for found in repeats.repeated_starts(parts)] == expected
+
+
+def test_different_documents_with_equal_hashes_stay(spark):
+    one, two = same_hash_texts()
+    docs = spark.createDataFrame([(1, one.decode()), (2, two.decode())], "doc_id long, text string")
+    assert [r.n_removed for r in repeats.remove_repeats(docs).collect()] == [0, 0]
+
+
+def test_strings_with_one_hash_are_counted_by_their_bytes(monkeypatch):
+    monkeypatch.setattr(repeats.PrefixHashes, "windows", lambda self, length: np.zeros(len(self.sums) - length, np.uint64))
+    assert [f.tolist() for f in repeats.repeated_starts([b"abcab", b"bcx", b"ab"], 2)] == [
+        [True, True, False, True], [True, False], [True]]
