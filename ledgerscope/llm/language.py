@@ -16,17 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.common import read_table
+from ledgerscope.llm.common import read_table, stored
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 GRAMS = (2, 3, 4)
 DIMENSIONS = 16
-#: Training sample: at most so many documents of each language, and the first
-#: characters of each. Predictions always read whole texts.
+#: Training sample: so many documents in all, shared evenly by all languages, at
+#: most so many of one and always some, and the first characters of each.
+#: Predictions always read whole texts.
+SAMPLE_DOCS = 50_000
 DOCS_PER_LANGUAGE = 1000
+LEAST_DOCS = 10
 SAMPLE_CHARS = 2000
-MAX_LANGUAGES = 500
 EPOCHS = 6
 LEARNING_RATE = 20.0
 #: Lengths of the additional excerpts that teach the model short texts.
@@ -48,25 +50,27 @@ def grams(text: bytes) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages, log-odds of every n-gram bucket, and the rejection score.
+    """Languages, the weights of every n-gram bucket, an output layer and the rejection score.
 
-    The embeddings are folded into the output layer: averaging ``weights`` over
-    a text's n-grams gives the same logits as averaging embeddings first.
+    With few languages the embeddings are folded into the output layer, which
+    gives the same logits: ``weights`` then has one column per language and
+    ``output`` only scales them.
     """
 
     languages: list[str]
     weights: np.ndarray
+    output: np.ndarray
     bias: np.ndarray
     reject_below: float
 
     def probabilities(self, text: bytes) -> np.ndarray:
-        total, count = np.zeros(len(self.languages)), 0
+        total, count = np.zeros(self.weights.shape[1]), 0
         for at in range(0, len(text), 1 << 20):
             found = grams(text[at:at + (1 << 20)])
             total += np.bincount(found, minlength=BUCKETS) @ self.weights if len(found) > BUCKETS \
                 else self.weights[found].sum(axis=0)
             count += len(found)
-        return softmax(total / max(count, 1) + self.bias)
+        return softmax(total / max(count, 1) @ self.output + self.bias)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -83,32 +87,29 @@ def training_sample(docs: DataFrame) -> list[tuple[str, str]]:
     """
     labelled = docs.where("lang is not null and text is not null and text != ''").select(
         "lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    common = {r.lang: r.texts for r in labelled.groupBy("lang")
-              .agg(F.count("*").alias("docs"), F.approx_count_distinct("hash").alias("texts"))
-              .orderBy(F.desc("docs"), "lang").limit(MAX_LANGUAGES).collect()}
-    if not common:
-        return []
-    shares = F.create_map(*[F.lit(x) for lang, texts in common.items()
-                            for x in (lang, min(1.0, 4 * DOCS_PER_LANGUAGE / texts))])
-    near = labelled.where(F.pmod("hash", F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)).distinct()
+    common = stored(labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")), "languages")
+    per_language = min(DOCS_PER_LANGUAGE, max(LEAST_DOCS, SAMPLE_DOCS // max(1, common.count())))
+    near = (labelled.join(common, "lang").where(F.pmod("hash", F.lit(1 << 30)) * F.col("texts") < 4 * per_language * (1 << 30))
+            .select("lang", "hash", "text").distinct())
     order = Window.partitionBy("lang").orderBy("hash", "text")
     rows = (near.withColumn("n", F.row_number().over(order))
-            .where(F.col("n") <= DOCS_PER_LANGUAGE).orderBy("n", "lang").collect())
+            .where(F.col("n") <= per_language).orderBy("n", "lang").collect())
     return [(r.lang, r.text) for r in rows]
 
 
 def train(sample: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     """Fit embeddings and output layer, then calibrate on every fifth document."""
     languages = sorted({lang for lang, _ in sample})
+    number = {lang: n for n, lang in enumerate(languages)}
     if not languages:
-        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1), 0.0)
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.eye(1), np.zeros(1), 0.0)
     rng = np.random.default_rng(seed)
     examples, held = [], []
     for k, (lang, text) in enumerate(sample):
         for size in (SAMPLE_CHARS, *EXCERPTS):
             start = int(rng.integers(0, max(1, len(text) - size + 1)))
             found = grams(text[start:start + size].encode())
-            (held if k % 5 == 0 else examples).append((languages.index(lang), *np.unique(found, return_counts=True)))
+            (held if k % 5 == 0 else examples).append((number[lang], *np.unique(found, return_counts=True)))
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     output, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
     steps = EPOCHS * len(examples)
@@ -124,8 +125,9 @@ def train(sample: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
         embeddings[buckets] -= rate * share * (output @ error)
         output -= 0.01 * rate * np.outer(average, error)
         bias -= 0.001 * rate * error
-    weights = embeddings @ output
-    return calibrated(LanguageModel(languages, weights, bias, 0.0), held)
+    if len(languages) <= DIMENSIONS:
+        embeddings, output = embeddings @ output, np.eye(len(languages))
+    return calibrated(LanguageModel(languages, embeddings, output, bias, 0.0), held)
 
 
 def calibrated(model: LanguageModel, held: list[tuple]) -> LanguageModel:
@@ -133,7 +135,7 @@ def calibrated(model: LanguageModel, held: list[tuple]) -> LanguageModel:
     if not held:
         return model
     labels = np.array([label for label, _, _ in held])
-    logits = np.array([(model.weights[b] * (c / c.sum())[:, None]).sum(axis=0) + model.bias for _, b, c in held])
+    logits = np.array([(model.weights[b] * (c / c.sum())[:, None]).sum(axis=0) @ model.output + model.bias for _, b, c in held])
 
     def loss(scale: float) -> float:
         return -np.log(softmax(scale * logits)[np.arange(len(labels)), labels] + 1e-12).mean()
@@ -142,7 +144,7 @@ def calibrated(model: LanguageModel, held: list[tuple]) -> LanguageModel:
     chances = softmax(scale * logits)
     right = chances.max(axis=1)[chances.argmax(axis=1) == labels]
     limit = float(np.quantile(right, REJECTED_SHARE)) if len(right) else 0.0
-    return LanguageModel(model.languages, scale * model.weights, scale * model.bias, min(limit, 0.5))
+    return LanguageModel(model.languages, model.weights, scale * model.output, scale * model.bias, min(limit, 0.5))
 
 
 def predicted(model: LanguageModel, text: Column) -> Column:

@@ -1,5 +1,7 @@
 """Language identification by its accuracy on documents it has not learned from."""
 
+import numpy as np
+
 from ledgerscope.llm import language
 from ledgerscope.llm.common import read_table
 
@@ -26,3 +28,13 @@ def test_odd_rows(spark, sf0001):
     assert got[4].lang_pred == "en" and got[5].lang_pred == "de" and got[None].lang_pred != "und"
     assert language.identify(docs.limit(0), labelled).count() == 0
     assert {r.lang_pred for r in language.identify(docs, labelled.limit(0)).collect()} == {"und"}
+
+
+def test_every_language_is_learned():
+    # words made up for the test, different in each of 600 languages
+    rng = np.random.default_rng(3)
+    words = {f"l{k}": ["".join(chr(97 + c) for c in rng.integers(0, 26, 6)) for _ in range(4)] for k in range(600)}
+    texts = [(lang, " ".join(rng.choice(some, 40))) for _ in range(10) for lang, some in words.items()]
+    model = language.train(texts)
+    right = [model.languages[model.probabilities(text.encode()).argmax()] == lang for lang, text in texts[-600:]]
+    assert len(model.languages) == 600 and np.mean(right) > 0.9
