@@ -19,8 +19,10 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +30,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.common import portions, read_table, worker_cache
+from ledgerscope.llm.common import Remembered, portions, read_table, worker_cache
 
-#: Fragments that a worker remembers at most, and the longest it remembers, in bytes.
-REMEMBERED = 150_000
-LONGEST_REMEMBERED = 64
+#: A word of Latin letters with at most one space before it.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
+
+
+def packed(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
 
 
 def byte_letters() -> dict[str, int]:
@@ -101,8 +110,7 @@ class FragmentTokens:
         for token, number in self.tokenizer.get_vocab().items():
             self.tokens[number] = token.encode() if number in special else bytes(map(letters.__getitem__, token))
         self.cuts = certain_cuts(self.tokens)
-        self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
+        self.remembered = Remembered(self.learn)
         self.merger = None
         if by_rank:
             import tiktoken
@@ -117,31 +125,24 @@ class FragmentTokens:
         return list(map(text.__getitem__, map(slice, [0, *ends], ends)))
 
     def learn(self, fragments: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of each fragment. The pattern never splits a word of ASCII letters with at most one space before it."""
-        words = [f for f in fragments if f.removeprefix(b" ").isalpha()] if self.merger else []
-        found = {f: np.array(self.merger.encode_ordinary(f.decode()), "<u4").tobytes() for f in words}
-        others = list(fragments - found.keys())
+        """Ids of each fragment. Only plain words are sure to be one piece for the splitting pattern."""
+        found, others = {}, []
+        for fragment in fragments:
+            text = fragment.decode()
+            if self.merger and PLAIN_WORD(text):
+                found[fragment] = packed(self.merger.encode_ordinary(text))
+            else:
+                others.append(fragment)
         for at in range(0, len(others), 1000):
             some = others[at:at + 1000]
-            found.update((f, np.array(e.ids, "<u4").tobytes()) for f, e in zip(some, self.tokenizer.encode_batch_fast(
+            found.update((f, packed(e.ids)) for f, e in zip(some, self.tokenizer.encode_batch_fast(
                 [f.decode() for f in some], add_special_tokens=False)))
         return found
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text, as little-endian 32-bit numbers."""
         for some in portions(texts):
-            split = list(map(self.fragments, some))
-            new = set().union(*split) - self.known.keys()
-            again = new & self.earlier.keys()
-            self.known.update((f, self.earlier[f]) for f in again)
-            self.known.update(self.learn(new - again))
-            for fragments in split:
-                yield b"".join(map(self.known.__getitem__, fragments))
-            for fragment in new:
-                if len(fragment) > LONGEST_REMEMBERED:
-                    del self.known[fragment]
-            if len(self.known) > REMEMBERED:
-                self.known, self.earlier = {}, self.known
+            yield from self.remembered.joined(list(map(self.fragments, some)))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids. Ids outside the vocabulary stand for nothing, broken characters for U+FFFD."""
@@ -150,7 +151,7 @@ class FragmentTokens:
 
 
 def _tokens(definition: str, by_rank: bool) -> FragmentTokens:
-    return worker_cache(f"fragments_{zlib.crc32(definition.encode())}", lambda: FragmentTokens(definition, by_rank))
+    return worker_cache("bpe", f"{zlib.crc32(definition.encode())}", lambda: FragmentTokens(definition, by_rank))
 
 
 def token_ids(text: Column, definition: str) -> Column:
@@ -164,7 +165,8 @@ def token_ids(text: Column, definition: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array(_tokens(definition, by_rank).encode([t or b"" for t in texts.cast(pa.binary()).to_pylist()]), pa.binary())
 
-    return F.arrow_udf(encode, "binary")(text)
+    # what is not deterministic is not computed again for every use of the result
+    return F.arrow_udf(encode, "binary").asNondeterministic()(text)
 
 
 def text_of(ids: Column, definition: str) -> Column:
@@ -173,7 +175,8 @@ def text_of(ids: Column, definition: str) -> Column:
     by_rank = ranks_decide(definition)
 
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([_tokens(definition, by_rank).decode(ids or b"") for ids in rows.to_pylist()], pa.string())
+        tokens = _tokens(definition, by_rank)
+        return pa.array([tokens.decode(ids or b"") for ids in rows.to_pylist()], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
 

@@ -76,9 +76,42 @@ def partitions_for(df: DataFrame, rows_per_partition: int) -> int:
     return max(1, -(-df.count() // rows_per_partition))
 
 
-def worker_cache(name: str, make: Callable[[], Any]) -> Any:
-    """A value made once per Python worker and kept between its tasks."""
+def worker_cache(owner: str, name: str, make: Callable[[], Any]) -> Any:
+    """A value made once per Python worker and kept between its tasks.
+
+    Only the values of one owner are kept: those of an earlier job go when the
+    worker turns to another.
+    """
     holder = sys.modules.setdefault("_ledgerscope_worker", types.ModuleType("_ledgerscope_worker"))
-    if not hasattr(holder, name):
-        setattr(holder, name, make())
-    return getattr(holder, name)
+    if getattr(holder, "owner", None) != owner:
+        holder.owner, holder.values = owner, {}
+    if name not in holder.values:
+        holder.values[name] = make()
+    return holder.values[name]
+
+
+class Remembered:
+    """Token ids of pieces of text that come up again and again.
+
+    ``learn`` gives the ids of a set of new pieces. Long pieces are forgotten at
+    once. When many are known, those not seen since the last time go.
+    """
+
+    def __init__(self, learn: Callable[[set[bytes]], dict[bytes, bytes]], most: int = 100_000, longest: int = 64):
+        self.learn, self.most, self.longest = learn, most, longest
+        self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+
+    def joined(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        """For each text, given as pieces, the ids of its pieces in a row."""
+        new = set().union(*texts) - self.known.keys()
+        again = new & self.earlier.keys()
+        self.known.update((piece, self.earlier[piece]) for piece in again)
+        self.known.update(self.learn(new - again))
+        for pieces in texts:
+            yield b"".join(map(self.known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > self.longest:
+                del self.known[piece]
+        if len(self.known) > self.most:
+            self.known, self.earlier = {}, self.known

@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.common import partitions_for, read_table, stored, worker_cache
+from ledgerscope.llm.common import (Remembered, partitions_for, portions, read_table, stored,
+                                    worker_cache)
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_GROUP = 50_000
-#: Words whose ids a worker remembers at most.
-REMEMBERED_WORDS = 300_000
 TAIL = b".,;:!?"
 
 
@@ -35,8 +34,8 @@ class WordTokens:
 
     For tokenizers that drop white space, fold case and mark the end of every
     word, a text's ids are those of its words in a row. Most words of a corpus
-    are frequent, so the ids of words that come up in more than one batch are
-    remembered as bytes (little-endian, 32 bits each).
+    are frequent, so their ids are remembered as bytes (little-endian, 32 bits
+    each).
     """
 
     def __init__(self, definition: str):
@@ -47,14 +46,13 @@ class WordTokens:
         suffix = json.loads(definition)["model"]["end_of_word_suffix"]
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.once: set[int] = set()
+        self.remembered = Remembered(self.learn)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(encoding.ids, "<u4")
 
-    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+    def tokenized(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words. Those of ASCII letters only are tokenized together, many at a time.
 
         Some other letters fall apart into a letter and a mark when they are
@@ -74,23 +72,19 @@ class WordTokens:
             found.update(zip(some, (ids.tobytes() for ids in self.encode([w.decode() for w in some]))))
         return found
 
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The same, where punctuation after a letter is a token of its own, so the word before it is looked up."""
+        known = self.remembered.known
+        stems = {word: stem for word in words if (stem := word.rstrip(TAIL)) != word and stem[-1:].isalpha()}
+        parts = set(stems.values()) | {word[len(stem):] for word, stem in stems.items()}
+        found = self.tokenized((words - stems.keys()) | (parts - known.keys()))
+        ids = {part: found[part] if part in found else known[part] for part in parts}
+        return {word: ids[stems[word]] + ids[word[len(stems[word]):]] if word in stems else found[word] for word in words}
+
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text. Special tokens are matched in their own case only."""
-        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        new = set().union(*split) - self.known.keys()
-        # punctuation after a letter is a token of its own, so the word before it is looked up
-        stems = {word: stem for word in new if (stem := word.rstrip(TAIL)) != word and stem[-1:].isalpha()}
-        wanted = (new - stems.keys()) | set(stems.values()) | {word[len(stem):] for word, stem in stems.items()}
-        fresh = self.learn(wanted - self.known.keys())
-        every = self.known | fresh
-        for word, stem in stems.items():
-            every[word] = every[stem] + every[word[len(stem):]]
-        for words in split:
-            yield b"".join(map(every.__getitem__, words))
-        marks = {hash(word) & 0xFFFFFFFF: word for word in new}
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known.update((word, every[word]) for mark, word in marks.items() if mark in self.once)
-        self.once = (self.once if len(self.once) < REMEMBERED_WORDS else set()) | marks.keys()
+        for some in portions(texts):
+            yield from self.remembered.joined([(text if b"<|" in text else text.lower()).split() for text in some])
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, keep_ids: bool = True) -> DataFrame:
@@ -105,7 +99,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, keep_
     fields += [("ids", pa.binary())] if keep_ids else []
 
     def cut(texts: pa.Array) -> pa.Array:
-        tokens = worker_cache(f"tokens_{zlib.crc32(definition.encode())}", lambda: WordTokens(definition))
+        tokens = worker_cache("packing", f"{zlib.crc32(definition.encode())}", lambda: WordTokens(definition))
         out, texts = [], texts.cast(pa.binary()).to_pylist()
         for ids in tokens.ids([t or b"" for t in texts]):
             ids += END_OF_DOCUMENT.to_bytes(4, "little")

@@ -45,8 +45,9 @@ def test_any_text(text):
 
 
 def test_forgotten_fragments_are_encoded_again(monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED", 3)
-    monkeypatch.setattr(bpe, "LONGEST_REMEMBERED", 4)
+    for tokens in TOKENS:
+        monkeypatch.setattr(tokens.remembered, "most", 3)
+        monkeypatch.setattr(tokens.remembered, "longest", 4)
     for _ in range(3):
         check(["one two three four five six", "two six", "", "x" * 5000])
 
