@@ -98,18 +98,20 @@ def training_sample(docs: DataFrame) -> list[tuple[str, str]]:
 
 
 def train(sample: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
-    """Fit embeddings and output layer, then calibrate on every fifth document."""
+    """Fit embeddings and output layer, then calibrate on every fifth document of each language."""
     languages = sorted({lang for lang, _ in sample})
     number = {lang: n for n, lang in enumerate(languages)}
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.eye(1), np.zeros(1), 0.0)
     rng = np.random.default_rng(seed)
     examples, held = [], []
-    for k, (lang, text) in enumerate(sample):
+    seen = dict.fromkeys(languages, 0)
+    for lang, text in sample:
+        seen[lang] += 1
         for size in (SAMPLE_CHARS, *EXCERPTS):
             start = int(rng.integers(0, max(1, len(text) - size + 1)))
             found = grams(text[start:start + size].encode())
-            (held if k % 5 == 0 else examples).append((number[lang], *np.unique(found, return_counts=True)))
+            (held if seen[lang] % 5 == 0 else examples).append((number[lang], *np.unique(found, return_counts=True)))
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     output, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
     steps = EPOCHS * len(examples)
