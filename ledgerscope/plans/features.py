@@ -3,9 +3,9 @@
 ``feature_table`` chains every behavioural operator on one de-duplicated
 feed: row features, the sender's entity, row-window and time-window
 statistics, burst/gap/velocity/concentration signals, receiver switching and
-flow balance, pair relations, network degrees and toxic-corridor exposure.
-Histories restart in each split (the split is part of the history key), so
-validation and test rows never see training rows.
+flow balance, pair relations, bank-corridor statistics, account and bank network
+measures and toxic-corridor exposure. Histories and networks restart in each split
+(the split is part of their key), so training rows never see later ones.
 
 Sender windows share one exchange on the history key (cut into blocks with
 context rows when a history is large) and one sort on (key, time, txn_id);
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from ..functions.columns import norm_account
 from ..operators import behaviour as B
 from ..operators import history as H
-from ..operators.corridors import (apply_corridors, learn_toxic_corridors,
+from ..operators.corridors import (apply_corridors, corridor_rolling, learn_toxic_corridors,
                                    time_toxic_exposure, toxic_exposure)
 from ..operators.entities import entity_enrichment
-from ..operators.graph import account_hub_score, counterparty_entropy
+from ..operators.graph import account_hub_score, bank_centrality, counterparty_entropy
 from ..operators.row_features import (benford_digit, calendar_parts, cyclical_time,
                                       hash_pii, hash_pii_salted, pair_keys, round_flags)
 from ..operators.splits import temporal_split
-from ..session import scratch_path
+from ..session import scratch_path, store
 from ..sources.accounts import register
 from ..sources.transfers import feed
 
@@ -52,6 +52,7 @@ def _history_features(df: DataFrame) -> DataFrame:
 
 PAIR_COLUMNS = ["txns_in_directed_pair", "asymmetric_pair_evidence_28d",
                 "amount_asymmetry_with_counterparty"]
+CORRIDOR_COLUMNS = ["corridor_mean_amount_28d", "corridor_std_amount_28d"]
 # the longest chain of sender frames: the 500-row cascade frequency over
 # signals that themselves reach 501 rows back
 SENDER_LOOKBACK = 1100
@@ -62,28 +63,36 @@ def feature_table(transfers: DataFrame, accounts: DataFrame,
                   rows_per_block: int = 2_000_000) -> DataFrame:
     """Every per-transfer feature, with ``split``; histories restart per split.
 
-    Sender histories (account and split) and pair histories (account, split
-    and receiver) each get the block layout of :func:`history.prepare_rows`
-    (``rows_per_block`` rows per block), so no history, however large, is one
-    task; pair features join back on ``txn_id``."""
-    split = temporal_split(transfers)
-    df = hash_pii(split)
+    Sender histories (account and split), pair histories (account, split and
+    receiver) and corridor histories (both banks and split) each get the block
+    layout of :func:`history.prepare_rows` (``rows_per_block`` rows per block), so
+    no history, however large, is one task; pair and corridor features join back
+    on ``txn_id``. Transfers without a receiving bank have no corridor: its
+    statistics are 0, as for the first rows of a corridor."""
+    split = store(temporal_split(transfers), "feature-splits")
+    df = hash_pii(bank_centrality(split, by=["split"]))
     df = round_flags(benford_digit(calendar_parts(cyclical_time(df))))
     df = pair_keys(df)
     df = entity_enrichment(df, accounts)
     corridors = learn_toxic_corridors(split.where(F.col("split") == "train"),
                                       min_corridor_rows, min_corridor_rate)
-    df = apply_corridors(df, corridors)
+    # written once, as every layout below reads it
+    df = store(apply_corridors(df, corridors), "feature-rows")
     sender = F.concat_ws("\u0001", norm_account("account"), F.col("split"))
     pair = F.concat_ws("\u0001", sender, norm_account("counterparty"))
     pairs = H.prepare_rows(df, pair, rows_per_block=rows_per_block, lookback=512,
                            lookahead=1)
     pair_features = H.finish_rows(B.pair_asymmetry(pairs, by_receiver=False)).select(
         "txn_id", *PAIR_COLUMNS)
+    banks = F.concat_ws("\u0001", "from_bank", "to_bank", "split")
+    corridor_features = H.finish_rows(corridor_rolling(H.prepare_rows(
+        df.where("to_bank IS NOT NULL"), banks, rows_per_block=rows_per_block, lookback=512))).select(
+        "txn_id", *CORRIDOR_COLUMNS)
     df = H.prepare_rows(df, sender, rows_per_block=rows_per_block,
                         lookback=SENDER_LOOKBACK)
     df = toxic_exposure(_history_features(df))
-    df = H.finish_rows(df).join(pair_features, "txn_id", "left")
+    df = (H.finish_rows(df).join(pair_features, "txn_id", "left")
+          .join(corridor_features, "txn_id", "left").fillna(0.0, CORRIDOR_COLUMNS))
     df = account_hub_score(df, by=["split"])
     entropy = counterparty_entropy(split, by=["split"]).withColumnRenamed("account", "_acct")
     df = (df.withColumn("_acct", F.upper(F.trim("account")))

@@ -15,7 +15,7 @@ from ledgerscope.operators import metrics as M
 from ledgerscope.operators import sampling as S
 from ledgerscope.operators.corridors import learn_toxic_corridors
 from ledgerscope.operators.explain import psi
-from ledgerscope.operators.graph import bank_edges, bank_pagerank, counterparty_entropy
+from ledgerscope.operators.graph import bank_centrality, bank_edges, bank_pagerank, counterparty_entropy
 from ledgerscope.operators.prep import fit_medians
 from ledgerscope.operators.row_features import pair_keys
 from ledgerscope.operators.splits import temporal_split
@@ -224,7 +224,25 @@ def test_pagerank_matches_power_iteration(spark):
         r = 0.15 / 4 + 0.85 * ((r[out > 0] / out[out > 0]) @ W[out > 0] + dangling / 4)
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-6)
     for b in names:
-        assert math.isclose(got[b], r[idx[b]], abs_tol=1e-5)
+        assert abs(got[b] - r[idx[b]]) < 1e-6
+
+
+def test_bank_centrality_keeps_splits_apart(spark):
+    first = [("1", "2"), ("1", "3"), ("2", "3"), ("3", "1"), ("3", "4")]
+    later = [("1", "2"), ("2", "1"), ("4", None)]
+    df = transfers(spark, [{"from_bank": a, "to_bank": b} for a, b in first + later])
+    names = ["from_bank_out_degree", "to_bank_in_degree", "pagerank_from_bank", "pagerank_to_bank"]
+
+    def values(rows, **by):
+        return {r.txn_id: tuple(r[n] for n in names) for r in bank_centrality(rows, **by).collect()}
+
+    together = values(df.withColumn("split", F.col("txn_id") > len(first)), by=["split"])
+    apart = values(df.where(F.col("txn_id") <= len(first))) | values(df.where(F.col("txn_id") > len(first)))
+    assert together.keys() == apart.keys() and len(together) == 8
+    for txn_id, expected in apart.items():
+        assert together[txn_id] == pytest.approx(expected, abs=2e-6)
+    assert together[1][:2] == (2, 1) and together[5][:2] == (2, 1) and together[6][:2] == (1, 1)
+    assert together[6][2] == pytest.approx(0.5) and together[8] == (0, None, None, None)
 
 
 def test_psi_of_sample_against_itself_is_zero(spark):
@@ -350,3 +368,30 @@ def test_feature_table_same_with_blocked_histories(spark, sf001):
                         and (math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
                              or (math.isnan(a) and math.isnan(b)))))
             assert same, (name, r[key], a, b)
+
+
+def test_later_rows_never_change_training_features(spark, sf0001):
+    """Every feature of a training row stays when the test weeks change."""
+    from ledgerscope.plans.features import CORRIDOR_COLUMNS, feature_table
+    from ledgerscope.sources.accounts import register
+    from ledgerscope.sources.transfers import feed
+
+    rows = feed(spark, sf0001, timed=True)
+    last_day = F.to_date("ts") == rows.agg(F.max(F.to_date("ts"))).first()[0]
+    changed = rows.withColumns({
+        "amount_paid": F.when(last_day, F.col("amount_paid") * 3 + 1).otherwise(F.col("amount_paid")),
+        "to_bank": F.when(last_day, F.lit("010")).otherwise(F.col("to_bank"))})
+
+    def train(transfers):
+        table = feature_table(transfers, register(spark, sf0001)).where("split = 'train'")
+        return {r.txn_id: r for r in table.collect()}
+
+    before, after = train(rows), train(changed)
+    assert before.keys() == after.keys() and len(before) > 500
+    first = next(iter(before.values()))
+    assert {*CORRIDOR_COLUMNS, "pagerank_from_bank", "to_bank_in_degree"} <= set(first.asDict())
+    for txn_id, row in before.items():
+        for name, a, b in zip(row.__fields__, row, after[txn_id]):
+            close = isinstance(a, float) and isinstance(b, float) and (
+                math.isclose(a, b, rel_tol=1e-7, abs_tol=2e-6) or (math.isnan(a) and math.isnan(b)))
+            assert a == b or close, (name, txn_id, a, b)
