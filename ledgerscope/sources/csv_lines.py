@@ -79,15 +79,14 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def finished_conversion(spark: SparkSession, out_dir: str) -> str | None:
-    """Folder of a conversion below ``out_dir`` that was written to its end, if any.
+def finished_conversions(spark: SparkSession, out_dir: str, last: str = "report") -> list[str]:
+    """Folders of the conversions below ``out_dir`` that were written to their end.
 
-    The report is written last, so its marker vouches for all three tables.
+    The table ``last`` is written last, so its marker vouches for all of a folder.
     """
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/*/report/_SUCCESS")
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/*/{last}/_SUCCESS")
     store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    markers = store.globStatus(pattern)
-    return markers[0].getPath().getParent().getParent().toString() if markers else None
+    return [m.getPath().getParent().getParent().toString() for m in store.globStatus(pattern) or []]
 
 
 def ingest_transfer_files(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -98,7 +97,7 @@ def ingest_transfer_files(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Da
     lines read, parsed and quarantined.
     """
     spark = lines.sparkSession
-    done = finished_conversion(spark, out_dir)
+    done = next(iter(finished_conversions(spark, out_dir)), None)
     if done is None:
         done = f"{out_dir}/{uuid.uuid4().hex[:12]}"
         good, bad = parse_lines(lines)
