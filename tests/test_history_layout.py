@@ -10,7 +10,7 @@ from ledgerscope.sources.transfers import TRANSFER_SCHEMA
 
 def one_sender(spark, n, minutes=1):
     """Made-up transfers of one sender, one every ``minutes``."""
-    given = {"txn_id": F.col("id"), "account": F.concat(F.lit("A"), (F.col("id") * 0).cast("string")),
+    given = {"txn_id": F.col("id"), "account": F.floor(F.col("id") / 1_000_000),
              "counterparty": (F.col("id") % 7).cast("string"),
              "ts": F.timestamp_add("MINUTE", (F.col("id") * minutes).cast("int"),
                                    F.lit("2025-03-03").cast("timestamp_ntz")),
