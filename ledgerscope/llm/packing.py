@@ -12,33 +12,38 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.common import (Remembered, partitions_for, portions, read_table, stored,
-                                    worker_cache)
+from ledgerscope.llm.bpe import byte_letters, ranks_decide, written
+from ledgerscope.llm.common import partitions_for, portions, read_table, stored, worker_cache
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_GROUP = 50_000
-TAIL = b".,;:!?"
+#: ASCII punctuation that may follow a word. ">" is not among it, as special tokens end with it.
+TAIL = rb"[!-/:-=?@\[-`{-~]+"
+#: Words of ASCII and Latin-1 letters (each is one letter after normalization, too), and punctuation after them.
+LATIN_WORDS = re.compile(rb"(?<![^ ])(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+(?:" + TAIL + rb")?(?![^ ])")
 
 
 class WordTokens:
     """Token ids of texts by a tokenizer that never joins words.
 
     For tokenizers that drop white space, fold case and mark the end of every
-    word, a text's ids are those of its words in a row. Most words of a corpus
-    are frequent, so their ids are remembered as bytes (little-endian, 32 bits
-    each).
+    word, a text's ids are those of its words in a row. Each word is tokenized
+    once for a few megabytes of texts. If the vocabulary's ranks alone decide every
+    merge (``by_rank``), words of Latin letters are merged by rank, which is faster.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_rank: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
@@ -46,45 +51,59 @@ class WordTokens:
         suffix = json.loads(definition)["model"]["end_of_word_suffix"]
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self.remembered = Remembered(self.learn)
+        self.merger = None
+        if by_rank:
+            import tiktoken
+            letters, special = byte_letters(), self.tokenizer.get_added_tokens_decoder()
+            self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", special_tokens={}, mergeable_ranks={
+                written(token, suffix, letters): n for token, n in vocabulary.items() if n not in special})
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(encoding.ids, "<u4")
 
-    def tokenized(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words. Those of ASCII letters only are tokenized together, many at a time.
+    def together(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Ids of Latin words, tokenized many at a time. Punctuation after a word is a token of its own."""
+        for at in range(0, len(words), 10_000):
+            some = words[at:at + 10_000]
+            text = re.sub(TAIL, rb"\0\g<0>", b" ".join([*some, b""]))
+            marks = np.frombuffer(text, np.uint8)
+            marks = marks[(marks == 0) | (marks == 32)]
+            if self.merger:
+                ids = np.array(self.merger.encode_ordinary(text.replace(b" ", b"\0").decode().lower()), "<u4")
+            else:
+                ids = next(self.encode([text.replace(b"\0", b" ").decode()]))
+            ends = (4 * (np.flatnonzero(self.closes[ids])[marks == 32] + 1)).tolist()
+            yield from zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends)))
+
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words. Those of Latin letters are tokenized together.
 
         Some other letters fall apart into a letter and a mark when they are
         normalized, so a word with them can hold several ends of words.
         """
-        found: dict[bytes, bytes] = {}
-        plain, other = [], []
-        for word in words:
-            (plain if word.isalpha() else other).append(word)
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            ids = next(self.encode([b" ".join(some).decode()]))
-            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
-            found.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
-        for at in range(0, len(other), 1000):
-            some = other[at:at + 1000]
+        latin = LATIN_WORDS.findall(b" ".join(words))
+        found, others = dict(self.together(latin)), list(words.difference(latin))
+        for at in range(0, len(others), 1000):
+            some = others[at:at + 1000]
             found.update(zip(some, (ids.tobytes() for ids in self.encode([w.decode() for w in some]))))
         return found
 
-    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The same, where punctuation after a letter is a token of its own, so the word before it is looked up."""
-        known = self.remembered.known
-        stems = {word: stem for word in words if (stem := word.rstrip(TAIL)) != word and stem[-1:].isalpha()}
-        parts = set(stems.values()) | {word[len(stem):] for word, stem in stems.items()}
-        found = self.tokenized((words - stems.keys()) | (parts - known.keys()))
-        ids = {part: found[part] if part in found else known[part] for part in parts}
-        return {word: ids[stems[word]] + ids[word[len(stems[word]):]] if word in stems else found[word] for word in words}
-
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each text. Special tokens are matched in their own case only."""
-        for some in portions(texts):
-            yield from self.remembered.joined([(text if b"<|" in text else text.lower()).split() for text in some])
+        """Ids of each text, as little-endian 32-bit numbers. Special tokens are matched in their own case only."""
+        for some in portions(texts, 4 << 20):
+            cased = pa.array([text if b"<|" in text else text.lower() for text in some], pa.string())
+            split = pc.ascii_split_whitespace(cased)
+            words = split.values.dictionary_encode()
+            known = words.dictionary.cast(pa.binary()).to_pylist()
+            found = list(map(self.learn(set(known)).__getitem__, known))
+            numbers = np.frombuffer(b"".join(found), "<u4")
+            lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            starts, word = np.cumsum(lengths) - lengths, words.indices.to_numpy()
+            ends = np.concatenate(([0], np.cumsum(lengths[word])))
+            places = np.repeat(starts[word] - ends[:-1], lengths[word]) + np.arange(ends[-1])
+            tokens, at = numbers[places], ends[split.offsets.to_numpy()].tolist()
+            yield from (tokens[start:end].tobytes() for start, end in zip(at, at[1:]))
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, keep_ids: bool = True) -> DataFrame:
@@ -95,11 +114,12 @@ def pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, keep_
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    by_rank = ranks_decide(definition)
     fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
     fields += [("ids", pa.binary())] if keep_ids else []
 
     def cut(texts: pa.Array) -> pa.Array:
-        tokens = worker_cache("packing", f"{zlib.crc32(definition.encode())}", lambda: WordTokens(definition))
+        tokens = worker_cache("packing", f"{zlib.crc32(definition.encode())}", lambda: WordTokens(definition, by_rank))
         out, texts = [], texts.cast(pa.binary()).to_pylist()
         for ids in tokens.ids([t or b"" for t in texts]):
             ids += END_OF_DOCUMENT.to_bytes(4, "little")

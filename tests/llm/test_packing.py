@@ -53,7 +53,7 @@ def test_letters_that_split_a_word_leave_other_words_alone():
     texts = ["İstanbul ankara house", "house क़लम ankara", "über straße"]
     with open(FILE, encoding="utf-8") as file:
         tokens = packing.WordTokens(file.read())
-    for _ in range(3):  # later calls use remembered words
+    for _ in range(3):  # a call does not depend on earlier ones
         got = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.ids([text.encode() for text in texts])]
         assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
@@ -78,3 +78,17 @@ def test_bound_never_exceeds_the_best_packing(lengths):
     best = next(n for n in range(1, 10) if fits(sorted(lengths, reverse=True), [12] * n))
     bins, offsets, count = packing.best_fit(np.array(lengths), 12)
     assert packing.least_bins(np.array(lengths), 12) <= best <= count == len(set(bins.tolist()))
+
+
+def test_latin_words_are_merged_by_rank():
+    with open(FILE, encoding="utf-8") as file:
+        definition = file.read()
+    assert packing.ranks_decide(definition)
+    tokens, tokenizer = packing.WordTokens(definition, by_rank=True), Tokenizer.from_str(definition)
+    words = "Été ÑANDÚ straße, naïve### word's x<|endoftext|> end>> don't. '' ÿ! a,b 12. ×2 İx foo-bar;".split()
+    for word in words:  # each is new, so nothing is looked up
+        assert next(tokens.ids([word.encode()])) == np.array(tokenizer.encode(word).ids, "<u4").tobytes(), word
+    encoded = []
+    tokens.encode = lambda texts: encoded.append(texts) or iter(())
+    next(tokens.ids(["Señor, garçon!".encode()]))
+    assert not encoded
