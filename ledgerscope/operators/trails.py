@@ -57,24 +57,26 @@ def money_trail(transfers: DataFrame, hours: int = 24) -> DataFrame:
     ties). Transfers without a time are left out; unknown accounts match nothing.
 
     All transfers that an account sends at one moment follow the same ones, so
-    each hop looks up distinct moments, and a moment leaves the search once it
-    is reached. Hops are written to the shared folder one after the other.
+    each hop looks up distinct moments: those of accounts that the last hop's
+    transfers paid, unless they are reached already. Hops are written to the shared folder one after the other.
     """
     rows = store(transfers.where(F.col("ts").isNotNull()).select(
         "txn_id", epoch_micros("ts").alias("at"), norm_account("account").alias("account"),
         norm_account("counterparty").alias("payee"),
         F.coalesce(F.col("is_laundering") == 1, F.lit(False)).alias("known")), "trail-transfers")
     known, others = rows.where("known"), rows.where("NOT known AND account IS NOT NULL")
-    waiting, carriers, reached = others.select("account", "at").distinct(), known, []
+    moments = store(others.select("account", "at").distinct(), "trail-moments")
+    carriers, reached = known, []
     while True:
-        arrivals = (carriers.where("payee IS NOT NULL").groupBy(F.col("payee").alias("account"), "at")
-                    .agg(F.max("txn_id").alias("txn_id")))
-        looked_up = store(latest_arrivals(waiting, arrivals, hours), "trail-hop")
-        hop = looked_up.where("previous IS NOT NULL")
+        arrivals = store(carriers.where("payee IS NOT NULL").groupBy(F.col("payee").alias("account"), "at")
+                         .agg(F.max("txn_id").alias("txn_id")), "trail-arrivals")
+        waiting = moments.join(arrivals.select("account").distinct(), "account", "left_semi")
+        if reached:
+            waiting = waiting.join(reduce(DataFrame.unionByName, reached), ["account", "at"], "left_anti")
+        hop = store(latest_arrivals(waiting, arrivals, hours).where("previous IS NOT NULL"), "trail-hop")
         if hop.isEmpty():
             break
         reached.append(hop.withColumn("hop", F.lit(len(reached) + 1)))
-        waiting = looked_up.where("previous IS NULL").select("account", "at")
         carriers = others.join(hop, ["account", "at"])
     start = known.select("txn_id", F.lit(0).alias("hop"), F.lit(None).cast("bigint").alias("previous_txn_id"))
     if not reached:

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+from ledgerscope.operators import trails
 from ledgerscope.operators.trails import money_trail
 
 SCHEMA = "txn_id bigint, ts timestamp_ntz, account string, counterparty string, is_laundering int"
@@ -54,3 +55,18 @@ def test_limits_of_the_time_frame(spark):
 def test_nothing_known_gives_no_trail(spark):
     assert traced(spark, [(1, datetime(2022, 9, 1), "A", "B", 0)]) == {}
     assert traced(spark, []) == {}
+
+
+def test_a_hop_looks_up_only_accounts_that_were_paid(spark, monkeypatch):
+    looked_up, look_up = [], trails.latest_arrivals
+
+    def recorded(moments, arrivals, hours):
+        looked_up.append(sorted(r.account for r in moments.collect()))
+        return look_up(moments, arrivals, hours)
+
+    monkeypatch.setattr(trails, "latest_arrivals", recorded)
+    t = datetime(2022, 9, 1)
+    rows = [(i, t + timedelta(hours=i), *pair, int(i == 0))
+            for i, pair in enumerate([("A", "B"), ("B", "C"), ("C", "B"), ("X", "Y"), ("Y", "X")])]
+    assert traced(spark, rows) == {0: (0, None), 1: (1, 0), 2: (2, 1)}
+    assert looked_up == [["B"], ["C"], []]
